@@ -1,18 +1,39 @@
-"""Reference SQL for queries whose result SQL states exactly.
+"""Reference SQL for queries whose result SQL can state exactly.
 
 Each ``sql/<name>.sql`` file is DuckDB SQL over views named after the tables.
-Tests run it next to the Spark job and compare the two results.
+A file may embed the mart with the token ``@marketing_mart``, which is
+replaced by the mart's own SQL, so the mart is written in one place.
+Tests run each statement next to the Spark job of the same name and compare.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+MART_TOKEN = "@marketing_mart"
 
-def sql_for(name: str) -> str:
+#: Jobs whose reference SQL lives under another file name.
+ALIASES = {"marketing_mart_build": "marketing_mart"}
+
+
+def _raw(name: str) -> str:
     return resources.files("spark_marts").joinpath("sql", f"{name}.sql").read_text()
 
 
+def _expand(sql: str) -> str:
+    if MART_TOKEN in sql:
+        sql = sql.replace(MART_TOKEN, "\n" + _raw("marketing_mart") + "\n")
+    return sql
+
+
+def sql_for(name: str) -> str:
+    """The reference SQL of one job."""
+    return _expand(_raw(ALIASES.get(name, name)))
+
+
 def all_sql() -> dict[str, str]:
+    """Reference SQL of every job that has one, keyed by job name."""
     folder = resources.files("spark_marts").joinpath("sql")
-    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    names = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
+    reverse = {v: k for k, v in ALIASES.items()}
+    return {reverse.get(n, n): sql_for(reverse.get(n, n)) for n in sorted(names)}

@@ -62,14 +62,28 @@ def challenge_counts(challenges: DataFrame, instrument: str = "guitar") -> DataF
             .groupBy("user_id").agg(F.count_distinct("event_id").alias("challenge_times")))
 
 
+def collapse_deliveries(events: DataFrame, key: str = "event_id") -> DataFrame:
+    """One row per event: repeated deliveries merged, each field's non-null value kept.
+
+    Deliveries of an event share their payload, but a delivery can lack a field;
+    taking the non-null value of every field restores the event.  The aggregate
+    combines copies map-side before its shuffle.
+    """
+    cols = [c for c in events.columns if c not in (key, "received_at")]
+    return events.groupBy(key).agg(*[F.max(c).alias(c) for c in cols])
+
+
 def closest_challenge_per_play(plays: DataFrame, challenges: DataFrame,
                                tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Each play's latest strictly earlier challenge of the same user within tolerance."""
     matched = temporal.asof_join(
-        plays.select("user_id", "event_id", "song_name", "event_happened_at"),
-        challenges, ["user_id"], "event_happened_at", "event_happened_at",
+        collapse_deliveries(plays.select("user_id", "event_id", "song_name",
+                                         "event_happened_at")),
+        collapse_deliveries(challenges.select("user_id", "event_id", "challenge_name",
+                                              "event_happened_at")),
+        ["user_id"], "event_happened_at", "event_happened_at",
         ["event_id", "challenge_name", "event_happened_at"], tolerance_ms, strict=True,
-        precision="micros", how="inner", prefix="c_", one_per="event_id")
+        precision="micros", how="inner", prefix="c_")
     return matched.select("user_id", F.col("event_id").alias("song_event_id"), "song_name",
                       F.col("event_happened_at").alias("song_played_at"),
                       F.col("c_event_id").alias("challenge_event_id"),
@@ -131,9 +145,11 @@ def plays_flagged_from_challenge(plays: DataFrame, challenges: DataFrame,
                                  tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """One row per play event id, flagged true when a challenge explains it."""
     flagged = temporal.asof_join(
-        plays.select("user_id", "event_id", "song_name", "event_happened_at"), challenges,
+        collapse_deliveries(plays.select("user_id", "event_id", "song_name",
+                                         "event_happened_at")),
+        challenges.select("user_id", "event_id", "event_happened_at"),
         ["user_id"], "event_happened_at", "event_happened_at", ["event_id"], tolerance_ms,
-        strict=True, precision="micros", how="left", prefix="c_", one_per="event_id")
+        strict=True, precision="micros", how="left", prefix="c_")
     return flagged.select("event_id", "user_id", "song_name", "event_happened_at",
                           F.col("c_event_id").isNotNull().alias("from_challenge"))
 

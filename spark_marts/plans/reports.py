@@ -39,12 +39,15 @@ def network_overview_approx(mart: DataFrame, lg_config_k: int = 14) -> DataFrame
     Sketches aggregate map-side and never shuffle the distinct values, which
     matters when a mart has billions of rows.  At ``lg_config_k=14`` the
     relative standard error is under 1%, and small cardinalities are counted
-    exactly because the sketch keeps individual hashes until it fills.
+    exactly because the sketch keeps individual hashes until it fills.  String
+    values get a constant prefix because the sketch ignores empty strings, and
+    '' is a country code of its own here.
     """
+    code = F.concat(F.lit("code:"), F.col("country_code"))
     return (mart.groupBy("ad_network").agg(
                 F.hll_sketch_estimate(F.hll_sketch_agg("campaign_id", lg_config_k))
                  .alias("num_campaigns"),
-                F.hll_sketch_estimate(F.hll_sketch_agg("country_code", lg_config_k))
+                F.hll_sketch_estimate(F.hll_sketch_agg(code, lg_config_k))
                  .alias("num_countries"),
                 F.sum("spend").alias("total_spend"),
                 F.sum("impressions").alias("total_impressions"),
