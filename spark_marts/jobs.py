@@ -401,7 +401,9 @@ def activity_upsert_by_batch_keys(spark: SparkSession, data_dir: str,
     path = _stored_activity(spark, e, cutoff, "activity_batch")
     _, batch = incremental.split_by_arrival(e, cutoff)
     users = incremental.batch_users(batch).checkpoint(eager=True)
-    incremental.upsert_table(spark, path, incremental.rebuild_users(e, users), schemas.ACTIVITY)
+    updates = incremental.rebuild_users(
+        e, users, include_null_user=incremental.batch_has_null_user_logins(batch))
+    incremental.upsert_table(spark, path, updates, schemas.ACTIVITY)
     return incremental.read_keyed_table(spark, path, schemas.ACTIVITY)
 
 
@@ -413,3 +415,27 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str,
     path = f"{new_work_dir(spark, 'mart_refresh')}/mart"
     incremental.write_mart(marketing.build_mart(old), path)
     return incremental.refresh_mart(spark, path, f, new)
+
+
+# --- streaming refresh -------------------------------------------------------
+
+def attributed_plays_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute plays from the two logs read as streams; returns the written result."""
+    from spark_marts.streaming import refresh
+
+    return refresh.attributed_plays_stream(spark, data_dir, new_work_dir(spark, "attr_stream"))
+
+
+def activity_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity dimension kept current from the three logs read as streams."""
+    from spark_marts.streaming import refresh
+
+    return refresh.activity_stream_refresh(spark, data_dir,
+                                           new_work_dir(spark, "activity_stream"))
+
+
+def mart_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart kept current from the five feeds read as streams."""
+    from spark_marts.streaming import refresh
+
+    return refresh.mart_stream_refresh(spark, data_dir, new_work_dir(spark, "mart_stream"))

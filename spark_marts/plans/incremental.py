@@ -68,11 +68,28 @@ def restrict_to_users(events: dict[str, DataFrame], users: DataFrame) -> dict[st
     return {name: df.join(users, "user_id", "left_semi") for name, df in events.items()}
 
 
-def rebuild_users(events: dict[str, DataFrame], users: DataFrame) -> DataFrame:
-    """Activity rows of ``users`` recomputed from their full history."""
+def rebuild_users(events: dict[str, DataFrame], users: DataFrame,
+                  include_null_user: bool = False) -> DataFrame:
+    """Activity rows of ``users`` recomputed from their full history.
+
+    With ``include_null_user`` the row of the null ``user_id`` group (logins
+    without a user) is rebuilt too; it never carries play or challenge parts.
+    """
     mine = restrict_to_users(events, users)
-    return activity.user_activity(mine["login_events"], mine["song_played"],
+    rows = activity.user_activity(mine["login_events"], mine["song_played"],
                                   mine["challenge_opened"])
+    if not include_null_user:
+        return rows
+    none = F.lit(False)
+    null_row = activity.user_activity(
+        events["login_events"].where(F.col("user_id").isNull()),
+        events["song_played"].where(none), events["challenge_opened"].where(none))
+    return rows.unionByName(null_row)
+
+
+def batch_has_null_user_logins(batch: dict[str, DataFrame]) -> bool:
+    """Whether an arrived batch holds logins without a user id (one tiny action)."""
+    return not batch["login_events"].where(F.col("user_id").isNull()).isEmpty()
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: str = "user_id") -> DataFrame:
@@ -82,7 +99,9 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str = "user_id") -> DataF
     mixes shapes in one table.
     """
     sinks.require_same_schema(stored, updates)
-    return stored.join(updates.select(key), key, "left_anti").unionByName(updates)
+    keys = updates.select(F.col(key).alias("_upd_key"))
+    kept = stored.join(keys, stored[key].eqNullSafe(keys["_upd_key"]), "left_anti")
+    return kept.unionByName(updates)
 
 
 def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -114,8 +133,9 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, schema: T.S
     sinks.require_same_schema(stored.drop(USER_BUCKET), updates)
     upd = _bucketed(updates, key, buckets)
     touched = upd.select(USER_BUCKET).distinct()
+    keys = upd.select(F.col(key).alias("_upd_key"))
     kept = (stored.join(touched, USER_BUCKET, "left_semi")
-            .join(upd.select(key), key, "left_anti"))
+            .join(keys, F.col(key).eqNullSafe(F.col("_upd_key")), "left_anti"))
     merged = kept.unionByName(upd).checkpoint(eager=True)
     sinks.replace_partitions(merged.hint("rebalance", USER_BUCKET), path, [USER_BUCKET],
                              sort_by=[key])

@@ -30,6 +30,8 @@ def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
         return (reader.option("header", True)
                 .option("mode", "FAILFAST")
                 .option("enforceSchema", False)
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
     if fmt == "parquet":
         return reader.parquet(path)

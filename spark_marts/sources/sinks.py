@@ -23,6 +23,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write a feed as CSV with a header, keeping padding and telling '' from null."""
+    (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
+    return path
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        sort_by: Sequence[str] = ()) -> str:
     """Overwrite only the partitions present in ``df``; all others stay as written."""
