@@ -201,11 +201,10 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def marketing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 38 checks; the mart is written once and every mart check reads it."""
+    """All 38 checks; the mart is materialised once (a reliable checkpoint) and every
+    mart check reads that copy instead of rebuilding it."""
     f = _feeds(spark, data_dir)
-    work = new_work_dir(spark, "quality")
-    incremental.write_mart(marketing.build_mart(f), f"{work}/mart")
-    return quality.quality_report(f, incremental.read_mart(spark, f"{work}/mart"))
+    return quality.quality_report(f, marketing.build_mart(f).checkpoint(eager=True))
 
 
 def feed_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
