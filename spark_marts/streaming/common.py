@@ -10,7 +10,7 @@ rebuilt for the keys the batch touches, from every row saved so far.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -61,19 +61,55 @@ def split_batch(batch: DataFrame, tables: list[str]) -> dict[str, DataFrame]:
             for t in tables}
 
 
-def save_batch(parts: dict[str, DataFrame], root: str, batch_id: int) -> None:
-    """Save a micro-batch's rows per table; a replayed batch overwrites its own files."""
+PRUNE_KEY = "_prune"
+
+
+def save_batch(parts: dict[str, DataFrame], root: str, batch_id: int,
+               prune_keys: dict[str, Column] | None = None) -> None:
+    """Save a micro-batch's rows per table; a replayed batch overwrites its own files.
+
+    ``prune_keys`` gives, per table, an expression whose value partitions the
+    saved rows (an event date or a user bucket), so that later rebuilds read
+    only the partitions they need.
+    """
+    prune_keys = prune_keys or {}
     for table, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
+        path = f"{root}/{table}/batch_id={batch_id}"
+        if table in prune_keys:
+            (df.withColumn(PRUNE_KEY, prune_keys[table]).write.mode("overwrite")
+               .partitionBy(PRUNE_KEY).parquet(path))
+        else:
+            df.write.mode("overwrite").parquet(path)
+
 
+def read_saved(spark: SparkSession, root: str, table: str, prune_type: str | None = None,
+               keep: list | None = None) -> DataFrame:
+    """Rows saved so far for ``table`` (empty before the first batch).
 
-def read_saved(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Every row saved so far for ``table`` (empty before the first batch)."""
+    With ``keep``, only the partitions whose prune key is in that list are read;
+    the filter is on a partition column, so other folders are never opened.
+    """
     schema = schemas.ALL_TABLES[table]
+    read_schema = schema
+    if prune_type is not None:
+        read_schema = T.StructType([*schema.fields, T.StructField(PRUNE_KEY, _TYPES[prune_type]),
+                                    T.StructField("batch_id", T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(f"{root}/{table}").select(*schema.fieldNames())
+        df = spark.read.schema(read_schema).parquet(f"{root}/{table}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if keep is not None:
+        df = df.where(F.col(PRUNE_KEY).isin(keep) if keep else F.lit(False))
+    return df.select(*schema.fieldNames())
+
+
+_TYPES = {"date": T.DateType(), "long": T.LongType()}
+
+
+def small_key_list(df: DataFrame, col: str) -> list:
+    """Collect the distinct values of a column whose cardinality is bounded by design
+    (calendar days or hash buckets touched by one micro-batch)."""
+    return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect()]
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:

@@ -11,16 +11,23 @@ rebuild, and the rebuild reads every row seen so far.
 * The mart rebuilds every date a batch touches: dates of new report rows, dates
   of network 1 rows of campaigns with new name history, and dates of network 1
   rows that reference newly arrived places.
+
+Saved rows are partitioned by the key a rebuild selects on (play date, user
+hash bucket or report date).  The touched key set of one micro-batch is bounded
+by the calendar or the bucket count, so it is collected and used as a partition
+filter, and a rebuild opens only the folders it needs instead of all history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_marts.functions import timefn
-from spark_marts.plans import activity, incremental, marketing
+from spark_marts.plans import activity, incremental
 from spark_marts.sources import schemas, sinks
 from spark_marts.streaming import common
 
@@ -74,19 +81,22 @@ def attribution_batch(spark: SparkSession, raw: str, result: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parts = common.split_batch(batch, PLAY_TABLES)
-        common.save_batch(parts, raw, batch_id)
+        by_day = {t: timefn.utc_date("event_happened_at") for t in PLAY_TABLES}
+        common.save_batch(parts, raw, batch_id, by_day)
         saved_batch = {t: spark.read.schema(schemas.ALL_TABLES[t])
                        .parquet(f"{raw}/{t}/batch_id={batch_id}") for t in PLAY_TABLES}
         touched = _touched_play_days(saved_batch, tolerance_ms).checkpoint(eager=True)
-        fresh = attribute_touched(common.read_saved(spark, raw, "song_played"),
-                                  common.read_saved(spark, raw, "challenge_opened"),
-                                  touched, tolerance_ms)
+        days = common.small_key_list(touched, "event_date")
+        reach = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
+        fresh = attribute_touched(
+            common.read_saved(spark, raw, "song_played", "date", days),
+            common.read_saved(spark, raw, "challenge_opened", "date", reach),
+            touched, tolerance_ms)
         stored = common.read_if_exists(spark, result, ATTRIBUTION)
         if stored is None:
             merged = fresh.select(*ATTRIBUTION.fieldNames())
         else:
-            days = touched.select("event_date").distinct()
-            kept = (stored.join(days, "event_date", "left_semi")
+            kept = (stored.where(F.col("event_date").isin(days) if days else F.lit(False))
                     .join(touched, ["user_id", "event_date"], "left_anti"))
             merged = kept.unionByName(fresh.select(*ATTRIBUTION.fieldNames()))
         sinks.replace_partitions(merged.checkpoint(eager=True).hint("rebalance", "event_date"),
@@ -111,16 +121,28 @@ def attributed_plays_stream(spark: SparkSession, source: str, work: str,
 
 # --- activity dimension ------------------------------------------------------
 
-def activity_batch(spark: SparkSession, raw: str, table: str):
-    """The ``foreachBatch`` function of the activity stream."""
+def _user_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets))
+
+
+def activity_batch(spark: SparkSession, raw: str, table: str,
+                   buckets: int = incremental.DEFAULT_USER_BUCKETS):
+    """The ``foreachBatch`` function of the activity stream.
+
+    Saved rows are partitioned by a hash bucket of ``user_id``, so a rebuild
+    reads only the buckets of the users the batch mentions.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parts = common.split_batch(batch, ACTIVITY_TABLES)
-        common.save_batch(parts, raw, batch_id)
+        common.save_batch(parts, raw, batch_id, {t: _user_bucket(buckets) for t in parts})
         saved_batch = {t: spark.read.schema(schemas.ALL_TABLES[t])
                        .parquet(f"{raw}/{t}/batch_id={batch_id}") for t in ACTIVITY_TABLES}
+        ids = [df.select("user_id") for df in saved_batch.values()]
+        mentioned = ids[0].unionByName(ids[1]).unionByName(ids[2])
+        keep = common.small_key_list(mentioned.select(_user_bucket(buckets).alias("b")), "b")
         users = incremental.batch_users(saved_batch).checkpoint(eager=True)
-        seen = {t: common.read_saved(spark, raw, t) for t in ACTIVITY_TABLES}
+        seen = {t: common.read_saved(spark, raw, t, "long", keep) for t in ACTIVITY_TABLES}
         updates = incremental.rebuild_users(
             seen, users, include_null_user=incremental.batch_has_null_user_logins(saved_batch))
         if common.read_if_exists(spark, table, incremental.stored_schema(schemas.ACTIVITY)) is None:
@@ -150,6 +172,8 @@ def mart_touched_dates(seen: dict[str, DataFrame], batch: dict[str, DataFrame])
     renamed = batch["campaign_updates"].select("campaign_id").distinct()
     places = batch["geo_dictionary"].select(F.col("id").alias("_place")).distinct()
     for n in ("country_report", "detailed_report"):
+        if n not in seen:
+            continue
         facts = seen[n]
         dates.append(facts.join(renamed, "campaign_id", "left_semi").select("date"))
         dates.append(facts.join(places, F.col("country_id") == F.col("_place"), "left_semi")
@@ -168,12 +192,23 @@ def mart_batch(spark: SparkSession, raw: str, table: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parts = common.split_batch(batch, MART_TABLES)
-        common.save_batch(parts, raw, batch_id)
+        common.save_batch(parts, raw, batch_id,
+                          {t: F.col("date") for t in incremental.REPORTS})
         saved_batch = {t: spark.read.schema(schemas.ALL_TABLES[t])
                        .parquet(f"{raw}/{t}/batch_id={batch_id}") for t in MART_TABLES}
-        seen = {t: common.read_saved(spark, raw, t) for t in MART_TABLES}
-        dates = mart_touched_dates(seen, saved_batch).checkpoint(eager=True)
-        rebuilt = incremental.rebuild_dates(seen, dates)
+        lookups_changed = not (saved_batch["campaign_updates"].isEmpty()
+                               and saved_batch["geo_dictionary"].isEmpty())
+        if lookups_changed:
+            everything = {t: common.read_saved(spark, raw, t, "date") for t in incremental.REPORTS}
+            dates = mart_touched_dates(everything, saved_batch)
+        else:
+            dates = mart_touched_dates({}, saved_batch)
+        days = common.small_key_list(dates.checkpoint(eager=True), "date")
+        seen = {t: common.read_saved(spark, raw, t, "date", days) for t in incremental.REPORTS}
+        for t in ("campaign_updates", "geo_dictionary"):
+            seen[t] = common.read_saved(spark, raw, t)
+        rebuilt = incremental.rebuild_dates(seen, spark.createDataFrame(
+            [(d,) for d in days], "date date"))
         sinks.replace_partitions(rebuilt.hint("rebalance", "date"), table, ["date"])
 
     return process
