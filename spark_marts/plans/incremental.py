@@ -131,10 +131,12 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, schema: T.S
     """
     stored = sinks.read_table(spark, path, stored_schema(schema))
     sinks.require_same_schema(stored.drop(USER_BUCKET), updates)
-    upd = _bucketed(updates, key, buckets)
-    touched = upd.select(USER_BUCKET).distinct()
+    upd = _bucketed(updates, key, buckets).checkpoint(eager=True)
+    # At most ``buckets`` ids: filtering on the partition column skips every
+    # folder the updates do not touch.
+    touched = [r[0] for r in upd.select(USER_BUCKET).distinct().collect()]
     keys = upd.select(F.col(key).alias("_upd_key"))
-    kept = (stored.join(touched, USER_BUCKET, "left_semi")
+    kept = (stored.where(F.col(USER_BUCKET).isin(touched) if touched else F.lit(False))
             .join(keys, F.col(key).eqNullSafe(F.col("_upd_key")), "left_anti"))
     merged = kept.unionByName(upd).checkpoint(eager=True)
     sinks.replace_partitions(merged.hint("rebalance", USER_BUCKET), path, [USER_BUCKET],
