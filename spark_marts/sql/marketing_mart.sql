@@ -9,7 +9,8 @@ WITH facts AS (
 kept AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY date, campaign_id, country_id
-                                     ORDER BY state_id IS NULL, state_id) AS rn
+                                     ORDER BY state_id IS NULL, state_id, spend IS NULL, spend,
+                                              impressions IS NULL, impressions, clicks IS NULL, clicks) AS rn
         FROM facts) WHERE rn = 1
 ),
 n1 AS (
