@@ -120,6 +120,13 @@ def campaign_name_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         "date", "campaign_id", "country_id", "state_id", "campaign_name", "name_valid_from")
 
 
+def campaign_name_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1 spend under each campaign name while it was in force."""
+    f = _feeds(spark, data_dir)
+    return marketing.campaign_name_spend(f["country_report"], f["detailed_report"],
+                                         f["campaign_updates"])
+
+
 def reconcile_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _feeds(spark, data_dir)
     return marketing.reconcile_grains(f["country_report"], f["detailed_report"])
@@ -347,6 +354,12 @@ def activity_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.variant_diff(rewrite, original)
 
 
+def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly signup cohorts with the share that played, played from a challenge,
+    and opened guitar challenges."""
+    return activity.signup_cohorts(incremental.build_activity(_events(spark, data_dir)))
+
+
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.late_event_profile(_events(spark, data_dir))
 

@@ -191,6 +191,32 @@ def user_activity(logins: DataFrame, plays: DataFrame, challenges: DataFrame,
     return out.select(*ACTIVITY_COLUMNS)
 
 
+def signup_cohorts(dim: DataFrame) -> DataFrame:
+    """Weekly signup cohorts of the activity dimension and how far each got.
+
+    ``cohort_week`` is the Monday on or before the UTC date of the first login.
+    Per cohort: users, users who played a song, who played one right after a
+    challenge, and who opened a guitar challenge, with each as a percentage of
+    the cohort (rounded half away from zero).  Rows without a user id are left
+    out; users whose login times are all null form a null cohort.
+    """
+    from spark_marts.functions import metrics, timefn
+
+    users = dim.where(F.col("user_id").isNotNull()).withColumn(
+        "cohort_week", timefn.week_start(timefn.utc_date("first_login")))
+    agg = users.groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("first_played_at").alias("players"),
+        F.count("first_song_played_after_challenge_at").alias("from_challenge"),
+        F.count("challenge_times").alias("guitar_users"))
+    pct = {c: metrics.round_half_away(F.col(c) * F.lit(100.0) / F.col("users"))
+           for c in ("players", "from_challenge", "guitar_users")}
+    return agg.select("cohort_week", "users", "players", "from_challenge", "guitar_users",
+                      pct["players"].alias("pct_players"),
+                      pct["from_challenge"].alias("pct_from_challenge"),
+                      pct["guitar_users"].alias("pct_guitar_users"))
+
+
 def variant_diff(rewrite: DataFrame, original: DataFrame) -> DataFrame:
     """Per user: row counts of both variants and whether login and attribution agree."""
     diff = compare.diff_tables(rewrite, original, "user_id",

@@ -180,13 +180,14 @@ def latest_campaign_names(campaign_updates: DataFrame) -> DataFrame:
 def campaign_name_intervals(campaign_updates: DataFrame) -> DataFrame:
     """Validity intervals of campaign names: [valid_from, valid_to) per campaign.
 
-    One name per (campaign, date) is kept; ``valid_to`` is the next rename date
+    One name per (campaign, date) is kept, the smallest when a date has several;
+    ``valid_to`` is the next rename date
     (null for the current name).  The window runs over a campaign's history,
     which is a handful of rows.
     """
     hist = stage_campaign_updates(campaign_updates).where(F.col("update_date").isNotNull())
-    per_day = ranking.first_per_key(hist, ["campaign_id", "update_date"], "update_date",
-                                    ["campaign_name"])
+    per_day = hist.groupBy("campaign_id", "update_date").agg(
+        F.min("campaign_name").alias("campaign_name"))
     nxt = F.lead("update_date").over(Window.partitionBy("campaign_id").orderBy("update_date"))
     return per_day.select("campaign_id", "campaign_name",
                           F.col("update_date").alias("valid_from"), nxt.alias("valid_to"))
@@ -307,6 +308,22 @@ def build_corrected_mart(feeds: dict[str, DataFrame]) -> DataFrame:
 
 # --- corrections and lookups -------------------------------------------------
 
+def campaign_name_spend(country_report: DataFrame, detailed_report: DataFrame,
+                        campaign_updates: DataFrame) -> DataFrame:
+    """Network 1 spend under each campaign name while that name was in force.
+
+    Facts are deduplicated as in the mart, get the name valid on their date, and
+    are summed per (campaign, name, valid_from).  Facts dated before a
+    campaign's first history row form a group with a null name.
+    """
+    facts = priority_dedup(network1_facts(country_report, detailed_report))
+    named = attach_campaign_asof(facts, campaign_updates)
+    return named.groupBy("campaign_id", "campaign_name", "name_valid_from").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.sum("spend").alias("spend"), F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"))
+
+
 def reconcile_grains(country_report: DataFrame, detailed_report: DataFrame) -> DataFrame:
     """Country totals against summed states per (date, campaign, country)."""
     facts = network1_facts(country_report, detailed_report)
