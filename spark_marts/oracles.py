@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result SQL can state exactly.
+"""Expected-result SQL for queries whose result SQL can state exactly.
 
 Each ``sql/<name>.sql`` file is DuckDB SQL over views named after the tables.
 A file may embed the mart with the token ``@marketing_mart``, which is
@@ -12,7 +12,7 @@ from importlib import resources
 
 MART_TOKEN = "@marketing_mart"
 
-#: Jobs whose reference SQL lives under another file name.
+#: Jobs whose expected-result SQL lives under another file name.
 ALIASES = {"marketing_mart_build": "marketing_mart"}
 
 
@@ -27,12 +27,12 @@ def _expand(sql: str) -> str:
 
 
 def sql_for(name: str) -> str:
-    """The reference SQL of one job."""
+    """The expected-result SQL of one job."""
     return _expand(_raw(ALIASES.get(name, name)))
 
 
 def all_sql() -> dict[str, str]:
-    """Reference SQL of every job that has one, keyed by job name."""
+    """Expected-result SQL of every job that has one, keyed by job name."""
     folder = resources.files("spark_marts").joinpath("sql")
     names = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
     reverse = {v: k for k, v in ALIASES.items()}

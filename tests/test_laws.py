@@ -1,4 +1,4 @@
-"""Properties without reference SQL: brute force, refresh equals rebuild, conservation."""
+"""Properties without expected-result SQL: brute force, refresh equals rebuild, conservation."""
 
 from __future__ import annotations
 

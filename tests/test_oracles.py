@@ -1,4 +1,4 @@
-"""Every job with reference SQL must return the same bag of rows as DuckDB."""
+"""Every job with expected-result SQL must return the same bag of rows as DuckDB."""
 
 from __future__ import annotations
 
