@@ -75,22 +75,27 @@ def marketing_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network1_unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1 at one row per (date, campaign, country), state detail preferred,
+    with campaign and place names."""
     f = _feeds(spark, data_dir)
     return marketing.unify_network1(f["country_report"], f["detailed_report"],
                                     f["geo_dictionary"], f["campaign_updates"])
 
 
 def network2_with_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 2 in the shared shape, its country code taken from the campaign name."""
     return marketing.network2_with_geo(_table(spark, data_dir, "network2_report"))
 
 
 def network1_priority_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1's two report grains reduced to one row per (date, campaign, country)."""
     f = _feeds(spark, data_dir)
     return marketing.priority_dedup(
         marketing.network1_facts(f["country_report"], f["detailed_report"]))
 
 
 def network1_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1 with every state row, and country rows only where no state row exists."""
     f = _feeds(spark, data_dir)
     return marketing.unify_network1(f["country_report"], f["detailed_report"],
                                     f["geo_dictionary"], f["campaign_updates"],
@@ -98,6 +103,8 @@ def network1_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network1_residual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1 with every state row plus country-minus-states rows, so totals
+    match the country report."""
     f = _feeds(spark, data_dir)
     return marketing.unify_network1(f["country_report"], f["detailed_report"],
                                     f["geo_dictionary"], f["campaign_updates"],
@@ -105,14 +112,18 @@ def network1_residual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_mart_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with all states plus residuals, date-correct names, null missing
+    codes and cpm per thousand."""
     return marketing.build_corrected_mart(_feeds(spark, data_dir))
 
 
 def campaign_name_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network 1 campaign's current name, from its newest history row."""
     return marketing.latest_campaign_names(_table(spark, data_dir, "campaign_updates"))
 
 
 def campaign_name_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated network 1 facts with the campaign name in force on each fact's date."""
     f = _feeds(spark, data_dir)
     facts = marketing.priority_dedup(
         marketing.network1_facts(f["country_report"], f["detailed_report"]))
@@ -128,20 +139,24 @@ def campaign_name_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_grains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State sums against country totals per (date, campaign, country), with differences."""
     f = _feeds(spark, data_dir)
     return marketing.reconcile_grains(f["country_report"], f["detailed_report"])
 
 
 def fill_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with missing country names filled from the dictionary's Country rows."""
     f = _feeds(spark, data_dir)
     return marketing.fill_country_names(marketing.build_mart(f), f["geo_dictionary"])
 
 
 def campaign_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix, platform, country, audience, match and bid type parsed from network 2 names."""
     return marketing.campaign_attributes(_table(spark, data_dir, "network2_report"))
 
 
 def unknown_geo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1 report rows whose country or state id is not in the geo dictionary."""
     f = _feeds(spark, data_dir)
     return marketing.unknown_geo_ids(f["country_report"], f["detailed_report"],
                                      f["geo_dictionary"])
@@ -150,58 +165,73 @@ def unknown_geo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 def network_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both networks compared on campaigns, countries, totals and blended cpc and ctr."""
     return reports.network_overview(_mart(spark, data_dir))
 
 
 def network_overview_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network comparison with sketch-based distinct counts for very large marts."""
     return reports.network_overview_approx(_mart(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the most spend across both networks."""
     return reports.top_countries(_mart(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty named network 1 places with the most spend."""
     return reports.top_states(_mart(spark, data_dir))
 
 
 def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and spend per network at country versus state granularity, with shares."""
     return reports.geo_coverage(_mart(spark, data_dir))
 
 
 def campaign_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five campaigns by spend and five by ctr among campaigns with meaningful spend."""
     return reports.campaign_leaders(_mart(spark, data_dir))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals and ctr per network for the newest thirty (date, network) rows."""
     return reports.daily_trend(_mart(spark, data_dir))
 
 
 def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total rows, rows with state detail, missing country names, zero spend and
+    zero impressions."""
     return reports.completeness_profile(_mart(spark, data_dir))
 
 
 def cross_network_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and ctr of both networks side by side in countries where both spend."""
     return reports.cross_network_geo(_mart(spark, data_dir))
 
 
 def network_average_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network: totals and the unweighted mean of row-level ctr."""
     return reports.network_average_ctr(_mart(spark, data_dir))
 
 
 def top_countries_clicked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries by spend over rows with clicks, with unrounded blended cpc; top ten."""
     return reports.top_countries_clicked(_mart(spark, data_dir))
 
 
 def state_average_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named place with its total spend and mean row ctr."""
     return reports.state_average_ctr(_mart(spark, data_dir))
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart totals per (week, network, country) with KPIs recomputed from the sums."""
     return reports.period_summary(_mart(spark, data_dir), "week")
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart totals per (month, network, country) with KPIs recomputed from the sums."""
     return reports.period_summary(_mart(spark, data_dir), "month")
 
 
@@ -215,46 +245,57 @@ def marketing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every feed column declared not null."""
     return quality.feed_not_null_violations(_feeds(spark, data_dir))
 
 
 def mart_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows that break a not-null rule."""
     return quality.mart_not_null_violations(_mart(spark, data_dir))
 
 
 def geo_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location ids held by more than one dictionary row."""
     return quality.geo_id_duplicates(_table(spark, data_dir, "geo_dictionary"))
 
 
 def geo_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location types outside the accepted list."""
     return quality.geo_type_violations(_table(spark, data_dir, "geo_dictionary"))
 
 
 def mart_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart network and granularity values outside their accepted lists."""
     return quality.mart_accepted_values(_mart(spark, data_dir))
 
 
 def negative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows with negative spend, impressions or clicks."""
     return quality.negative_metrics(_mart(spark, data_dir))
 
 
 def clicks_over_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows reporting more clicks than impressions."""
     return quality.clicks_over_impressions(_mart(spark, data_dir))
 
 
 def network1_geo_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1 mart rows lacking a country code or name."""
     return quality.network1_geo_integrity(_mart(spark, data_dir))
 
 
 def network2_country_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 2 mart rows whose country code is null."""
     return quality.network2_country_missing(_mart(spark, data_dir))
 
 
 def network2_country_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 2 mart rows with a null or empty country code."""
     return quality.network2_country_missing(_mart(spark, data_dir), blank_is_missing=True)
 
 
 def mart_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart grains (date, network, campaign, country, state) held by several rows."""
     return quality.mart_duplicate_grain(_mart(spark, data_dir))
 
 
@@ -297,56 +338,68 @@ def user_activity_dim_original(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_signup_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user with the country and time of the first login."""
     return activity.signup_spine(_table(spark, data_dir, "login_events"))
 
 
 def first_login_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login row at its user's earliest login time, ties kept."""
     return activity.first_login_ties(_table(spark, data_dir, "login_events"))
 
 
 def first_song_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first song played, with its time."""
     return activity.first_song(_table(spark, data_dir, "song_played"))
 
 
 def last_song_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest song played, by event time."""
     return activity.last_song(_table(spark, data_dir, "song_played"))
 
 
 def guitar_challenge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct guitar challenge-opened events per user."""
     return activity.challenge_counts(_table(spark, data_dir, "challenge_opened"))
 
 
 def closest_challenge_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each play, the latest challenge of the same user in the two seconds before it."""
     e = _events(spark, data_dir)
     return activity.closest_challenge_per_play(e["song_played"], e["challenge_opened"])
 
 
 def challenge_play_pairs_2s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (play, earlier challenge) pair of a user with a gap in (0, 2000] ms."""
     e = _events(spark, data_dir)
     return activity.challenge_play_pairs(e["song_played"], e["challenge_opened"])
 
 
 def first_attributed_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's earliest play that followed a challenge within two seconds."""
     e = _events(spark, data_dir)
     return activity.first_attributed_play(e["song_played"], e["challenge_opened"])
 
 
 def attributed_minima_original(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, independent minima of song, challenge name and play time over qualifying pairs."""
     e = _events(spark, data_dir)
     return activity.attributed_minima(e["song_played"], e["challenge_opened"])
 
 
 def plays_flagged_from_challenge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play flagged as started from a challenge or not."""
     e = _events(spark, data_dir)
     return activity.plays_flagged_from_challenge(e["song_played"], e["challenge_opened"])
 
 
 def user_challenge_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: plays, plays started from a challenge, and whether any was."""
     e = _events(spark, data_dir)
     return activity.user_challenge_flags(e["song_played"], e["challenge_opened"])
 
 
 def activity_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the two activity variants disagree, user by user."""
     e = _events(spark, data_dir)
     rewrite = incremental.build_activity(e)
     original = activity.user_activity(e["login_events"], e["song_played"],
@@ -361,11 +414,13 @@ def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and event date: rows, rows arriving over an hour late, and the largest delay."""
     return events.late_event_profile(_events(spark, data_dir))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str,
                    as_of: dt.date = FRESHNESS_AS_OF, max_lag_days: int = 2) -> DataFrame:
+    """How many days each report feed and event log lags behind ``as_of``."""
     tables = {**_feeds(spark, data_dir), **_events(spark, data_dir)}
     return events.feed_freshness(spark, tables, as_of, max_lag_days)
 
