@@ -12,15 +12,15 @@ def diff_tables(a: DataFrame, b: DataFrame, key: str, cols: Sequence[str],
                 a_name: str = "a", b_name: str = "b") -> DataFrame:
     """Per key: row counts on both sides and whether ``cols`` agree, null-safe.
 
-    Each side is reduced to one row per key first (its count and one row's
-    values), then the two are full-outer joined on the key.  Null keys are left
+    Each side is reduced to one row per key first (its count and the smallest
+    row's values), then the two are full-outer joined on the key.  Null keys are left
     out.  ``same_<col>`` is true only when both sides have the key and agree.
     """
     def side(df: DataFrame, name: str) -> DataFrame:
         payload = F.struct(*[F.col(c) for c in cols])
         return (df.where(F.col(key).isNotNull()).groupBy(key)
                   .agg(F.count(F.lit(1)).alias(f"{name}_rows"),
-                       F.first(payload, ignorenulls=False).alias(f"_{name}")))
+                       F.min(payload).alias(f"_{name}")))
 
     left, right = side(a, a_name), side(b, b_name)
     joined = left.join(right, key, "full_outer")

@@ -27,18 +27,24 @@ def _pick(df: DataFrame, keys: Sequence[str], values: Sequence[str], ordering: C
               .select(*keys, *[F.col(f"_picked.{c}").alias(c) for c in values]))
 
 
+def _tiebreak(cols: Sequence[str], keys: Sequence[str]) -> list[Column]:
+    """The picked values themselves, as a last ordering key: ties between different
+    rows are then broken the same way on every run and every task retry."""
+    return [F.col(c) for c in cols if c not in keys]
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str] | str, order: str,
                   values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row with the smallest ``order``.
 
     Null orders sort last, so a key whose orders are all null still gets the
-    values of one of its rows.  Ties between different rows are broken
-    arbitrarily.  Null keys form one group, as in ``GROUP BY``.
+    values of one of its rows.  Ties between different rows go to the smallest
+    values, the same on every run.  Null keys form one group, as in ``GROUP BY``.
     """
     keys = _names(keys)
     o = F.col(order)
     cols = list(dict.fromkeys([*values, order]))
-    return _pick(df, keys, cols, F.struct(o.isNull(), o), largest=False)
+    return _pick(df, keys, cols, F.struct(o.isNull(), o, *_tiebreak(cols, keys)), largest=False)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str] | str, order: str,
@@ -47,7 +53,8 @@ def last_per_key(df: DataFrame, keys: Sequence[str] | str, order: str,
     keys = _names(keys)
     o = F.col(order)
     cols = list(dict.fromkeys([*values, order]))
-    return _pick(df, keys, cols, F.struct(o.isNotNull(), o), largest=True)
+    return _pick(df, keys, cols, F.struct(o.isNotNull(), o, *_tiebreak(cols, keys)),
+                 largest=True)
 
 
 def dedup_by_priority(df: DataFrame, keys: Sequence[str], priority: Sequence[Column],

@@ -94,7 +94,9 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
              .select(*by, F.lit(None).cast(lrows.schema["_l"].dataType).alias("_l"),
                      "_r", "_k", "_m", "_b", F.lit(1 if strict else 0).alias("_side")))
 
-    w = (Window.partitionBy(*by, "_b").orderBy("_k", "_side")
+    # The payload is the last ordering key, so right rows tied in time are
+    # always carried in the same order and reruns pick the same match.
+    w = (Window.partitionBy(*by, "_b").orderBy("_k", "_side", "_r")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = F.last("_r", ignorenulls=True).over(w)
     scanned = (lrows.unionByName(rrows)
