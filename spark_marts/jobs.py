@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,9 @@ def marketing_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reads the five feeds with declared types, publishes the staged and
     intermediate relations as views, writes the mart (replacing earlier
-    contents), runs the 38 quality checks on the written mart and stores their
-    report beside it.  A failing check does not stop the build.
+    contents), runs the 38 quality checks on the same built rows and stores their
+    report beside it.  The built rows are persisted for the write and the checks,
+    so the mart is computed once.  A failing check does not stop the build.
     """
     f = _feeds(spark, data_dir)
     feed_io.publish_view(marketing.stage_campaign_updates(f["campaign_updates"]),
@@ -67,11 +69,14 @@ def marketing_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     n2 = feed_io.publish_view(marketing.network2_with_geo(f["network2_report"]),
                               "int_network2_with_geo")
     work = new_work_dir(spark, "marketing_mart")
-    incremental.write_mart(marketing.marketing_performance(n1, n2), f"{work}/mart")
-    mart = feed_io.publish_view(incremental.read_mart(spark, f"{work}/mart"),
+    built = marketing.marketing_performance(n1, n2).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        incremental.write_mart(built, f"{work}/mart")
+        sinks.write_table(quality.quality_report(f, built), f"{work}/quality_report")
+    finally:
+        built.unpersist()
+    return feed_io.publish_view(incremental.read_mart(spark, f"{work}/mart"),
                                 "mart_marketing_performance")
-    sinks.write_table(quality.quality_report(f, mart), f"{work}/quality_report")
-    return mart
 
 
 def network1_unified(spark: SparkSession, data_dir: str) -> DataFrame:
