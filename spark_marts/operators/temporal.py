@@ -31,8 +31,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
               right_time: str, right_cols: Sequence[str], tolerance_ms: int,
               *, strict: bool = True, direction: str = "backward",
               precision: str = "micros", how: str = "inner",
-              bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "r_",
-              one_per: str | None = None) -> DataFrame:
+              bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "r_") -> DataFrame:
     """Match each left row with the nearest right row of the same key in time.
 
     ``direction='backward'`` takes the latest right row at or before the left
@@ -108,10 +107,6 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     if strict and precision == "millis":
         within = within & (gap > 0)
     scanned = scanned.withColumn("_within", within)
-    if one_per is not None:
-        w1 = Window.partitionBy(*by, "_b", F.col(f"_l.{one_per}")).orderBy(
-            F.col("_within").desc(), F.col("_k"))
-        scanned = scanned.withColumn("_n", F.row_number().over(w1)).where("_n = 1")
     out = scanned.select(
         *[F.col(f"_l.{c}").alias(c) for c in left_cols],
         *[F.when(F.col("_within"), F.col(f"_match.{c}")).alias(prefix + c) for c in right_cols],
@@ -122,8 +117,6 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     if how != "left":
         raise ValueError("how must be 'inner' or 'left'")
     unmatched = left.where(~usable(left, left_time))
-    if one_per is not None:
-        unmatched = unmatched.dropDuplicates([one_per])
     rest = unmatched.select(*[F.col(c) for c in left_cols],
                             *[F.lit(None).cast(right.schema[c].dataType).alias(prefix + c)
                               for c in right_cols],

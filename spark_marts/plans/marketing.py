@@ -44,8 +44,6 @@ FACT_COLUMNS = ["date", "campaign_id", "country_id", "state_id", *METRICS, "repo
 UNIFIED_COLUMNS = ["date", "campaign_id", "campaign_name", "country_id", "country_code",
                    "country_name", "state_id", "state_name", "state_type", "geo_granularity",
                    *METRICS, "ad_network"]
-NETWORK2_COLUMNS = ["date", "campaign_id", "campaign_name", "country_code", "state_name",
-                    "state_type", "geo_granularity", *METRICS, "ad_network"]
 MART_COLUMNS = schemas.MART.fieldNames()
 
 

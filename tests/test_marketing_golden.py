@@ -78,6 +78,14 @@ def test_network1_totals_by_mode(feeds):
     assert names == [("beta",)]
 
 
+def test_latest_campaign_names(feeds):
+    latest = marketing.build_mart(feeds, campaign_mode="latest")
+    names = _rows(latest.where("ad_network = 'ad_network_1' AND campaign_id = 200"),
+                  ["campaign_name"])
+    assert names == [("beta_v2",)]
+    assert _network1_spend(latest) == Decimal("90.00")
+
+
 def test_corrected_mart(feeds):
     mart = marketing.build_corrected_mart(feeds)
     brand = mart.where("campaign_id = 7").first()
