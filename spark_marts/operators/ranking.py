@@ -57,6 +57,26 @@ def last_per_key(df: DataFrame, keys: Sequence[str] | str, order: str,
                  largest=True)
 
 
+def first_and_last_per_key(df: DataFrame, keys: Sequence[str] | str, order: str,
+                           values: Sequence[str], first_prefix: str = "first_",
+                           last_prefix: str = "last_") -> DataFrame:
+    """Both picks of :func:`first_per_key` and :func:`last_per_key` in one aggregation.
+
+    One shuffle instead of two.  Output columns are the keys, then
+    ``first_prefix + c`` and ``last_prefix + c`` for every value and the order.
+    """
+    keys = _names(keys)
+    o = F.col(order)
+    cols = [c for c in dict.fromkeys([*values, order]) if c not in keys]
+    payload = F.struct(*[F.col(c) for c in cols])
+    tie = _tiebreak(cols, keys)
+    first = F.min_by(payload, F.struct(o.isNull(), o, *tie)).alias("_first")
+    last = F.max_by(payload, F.struct(o.isNotNull(), o, *tie)).alias("_last")
+    return df.groupBy(*keys).agg(first, last).select(
+        *keys, *[F.col(f"_first.{c}").alias(first_prefix + c) for c in cols],
+        *[F.col(f"_last.{c}").alias(last_prefix + c) for c in cols])
+
+
 def dedup_by_priority(df: DataFrame, keys: Sequence[str], priority: Sequence[Column],
                       values: Sequence[str]) -> DataFrame:
     """One row per key: the row that sorts first by ``priority`` (ascending).

@@ -164,10 +164,18 @@ def user_challenge_flags(plays: DataFrame, challenges: DataFrame,
             .withColumn("any_from_challenge", F.col("plays_from_challenge") > 0))
 
 
+def song_bounds(plays: DataFrame) -> DataFrame:
+    """Each user's first and last song with their times, from one pass over the plays."""
+    both = ranking.first_and_last_per_key(plays, "user_id", "event_happened_at",
+                                          ["song_name"])
+    return both.select("user_id", F.col("first_song_name"),
+                       F.col("first_event_happened_at").alias("first_played_at"),
+                       F.col("last_event_happened_at").alias("last_played_at"),
+                       F.col("last_song_name").alias("last_played_song_name"))
+
+
 def _song_parts(plays: DataFrame, challenges: DataFrame) -> list[DataFrame]:
-    first = first_song(plays).withColumnRenamed("song_name", "first_song_name")
-    last = last_song(plays).withColumnRenamed("song_name", "last_played_song_name")
-    return [first, last, challenge_counts(challenges)]
+    return [song_bounds(plays), challenge_counts(challenges)]
 
 
 def user_activity(logins: DataFrame, plays: DataFrame, challenges: DataFrame,
