@@ -191,3 +191,38 @@ def test_attribution_flags_agree(spark, sf01):
         feed_io.load_table(spark, sf01, "song_played"),
         feed_io.load_table(spark, sf01, "challenge_opened"))
     assert per_play.count() == plays.where("from_challenge").count()
+
+
+def test_streams_resume_after_a_stop_and_ignore_replays(spark, sf001, tmp_path):
+    from spark_marts.streaming import common, refresh
+
+    landing = str(tmp_path / "landing")
+    staged = str(tmp_path / "staged")
+    os.makedirs(landing)
+    os.makedirs(staged)
+    tables = ["geo_dictionary", "campaign_updates", "country_report", "detailed_report",
+              "network2_report"]
+    _split_into_files(spark, sf001, staged, tables, pieces=2)
+    for name in sorted(os.listdir(staged)):
+        if name.endswith("-001.parquet"):
+            os.rename(os.path.join(staged, name), os.path.join(landing, name))
+    work = str(tmp_path / "work")
+    refresh.mart_stream_refresh(spark, landing, work)
+    # Later files arrive; the restarted stream picks up only what it has not seen.
+    for name in sorted(os.listdir(staged)):
+        os.rename(os.path.join(staged, name), os.path.join(landing, name))
+    resumed = refresh.mart_stream_refresh(spark, landing, work)
+    built = marketing.build_mart(feed_io.load_feeds(spark, sf001))
+    expected = [tuple(r) for r in built.collect()]
+    assert_same_bag(resumed.collect(), expected, "resumed mart stream")
+
+    # Replaying batch 0 (the first files, as after a crash before its commit)
+    # leaves the table as it was.
+    streams = {t: spark.read.schema(refresh.schemas.ALL_TABLES[t])
+               .parquet(os.path.join(landing, f"{t}-001.parquet")) for t in refresh.MART_TABLES}
+    batch = common.tagged_union(streams)
+    process = refresh.mart_batch(spark, f"{work}/raw", f"{work}/mart")
+    process(batch, 0)
+    process(batch, 0)
+    again = common.read_if_exists(spark, f"{work}/mart", refresh.schemas.MART)
+    assert_same_bag(again.collect(), expected, "replayed mart batch")
