@@ -133,6 +133,75 @@ def _ms_from_struct(struct_col: str, field: str) -> Column:
     return F.unix_millis(F.col(f"{struct_col}.{field}"))
 
 
+def band_flags(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str,
+               right_time: str, max_gap_ms: int, left_cols: Sequence[str] = (),
+               right_cols: Sequence[str] = (), bucket_ms: int = DEFAULT_BUCKET_MS
+               ) -> DataFrame:
+    """Flag rows of both sides that take part in at least one pair, without pairs.
+
+    A pair is a left and a right row of the same key with
+    ``0 < left_ms - right_ms <= max_gap_ms`` (times floored to milliseconds).
+    One window pass over (key, bucket) partitions carries the latest right time
+    forward to each left row and the earliest left time back to each right row.
+    Rows within ``max_gap_ms`` of a bucket edge are copied into the neighbouring
+    bucket only as carriers and are never returned themselves.
+
+    Returns the usable rows of both sides: ``by``, ``side`` ('left' or 'right'),
+    ``paired``, and the requested columns of each side (null on the other side).
+    """
+    if bucket_ms <= max_gap_ms:
+        raise ValueError("bucket_ms must exceed max_gap_ms")
+    by = list(by)
+    lcols = list(dict.fromkeys([*left_cols]))
+    rcols = list(dict.fromkeys([*right_cols]))
+
+    def usable(df: DataFrame, t: str) -> DataFrame:
+        out = df.where(F.col(t).isNotNull())
+        for k in by:
+            out = out.where(F.col(k).isNotNull())
+        return out
+
+    def shaped(df: DataFrame, t: str, side: int, own: list[str], other: list[str],
+               other_df: DataFrame) -> DataFrame:
+        m = _ms(t)
+        b = F.floor(m / F.lit(bucket_ms))
+        if side == 0:
+            # Left rows near a bucket's start also serve the previous bucket.
+            extra = F.when(m - b * F.lit(bucket_ms) < F.lit(max_gap_ms), b - 1)
+        else:
+            # Right rows near a bucket's end also serve the next bucket.
+            extra = F.when((b + 1) * F.lit(bucket_ms) - m <= F.lit(max_gap_ms), b + 1)
+        homes = F.filter(F.array(F.struct(b.alias("b"), F.lit(False).alias("copy")),
+                                 F.struct(extra.alias("b"), F.lit(True).alias("copy"))),
+                         lambda h: h["b"].isNotNull())
+        return (usable(df, t)
+                .select(*by, *[F.col(c).alias(f"_o_{c}") for c in own],
+                        *[F.lit(None).cast(other_df.schema[c].dataType).alias(f"_x_{c}")
+                          for c in other],
+                        m.alias("_m"), F.lit(side).alias("_side"),
+                        F.explode(homes).alias("_home"))
+                .select(*by, *[F.col(f"_o_{c}").alias(("l_" if side == 0 else "r_") + c)
+                               for c in own],
+                        *[F.col(f"_x_{c}").alias(("r_" if side == 0 else "l_") + c)
+                          for c in other],
+                        "_m", "_side", F.col("_home.b").alias("_b"),
+                        F.col("_home.copy").alias("_copy")))
+
+    rows = shaped(left, left_time, 0, lcols, rcols, right).unionByName(
+        shaped(right, right_time, 1, rcols, lcols, left))
+    order = Window.partitionBy(*by, "_b").orderBy("_m", "_side")
+    back = F.last(F.when(F.col("_side") == 1, F.col("_m")), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ahead = F.first(F.when(F.col("_side") == 0, F.col("_m")), ignorenulls=True).over(
+        order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    paired = F.when(F.col("_side") == 0, F.col("_m") - back <= F.lit(max_gap_ms)).otherwise(
+        ahead - F.col("_m") <= F.lit(max_gap_ms))
+    return (rows.withColumn("paired", F.coalesce(paired, F.lit(False)))
+            .where(~F.col("_copy"))
+            .select(*by, F.when(F.col("_side") == 0, "left").otherwise("right").alias("side"),
+                    "paired", *[f"l_{c}" for c in lcols], *[f"r_{c}" for c in rcols]))
+
+
 def band_pairs(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str,
                right_time: str, max_gap_ms: int, min_gap_ms: int = 0,
                left_cols: Sequence[str] = (), right_cols: Sequence[str] = (),

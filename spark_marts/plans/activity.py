@@ -120,25 +120,23 @@ def attributed_minima(plays: DataFrame, challenges: DataFrame,
     """Per user, independent minima over all qualifying (play, challenge) pairs.
 
     The minimum song and play time over pairs equal the minima over plays that
-    have at least one qualifying challenge, and the minimum challenge name the
-    minimum over challenges with at least one qualifying play.  Both existence
-    tests are as-of joins (backward from plays, forward from challenges), so no
-    pair is built.
+    take part in at least one pair, and the minimum challenge name the minimum
+    over challenges that do.  One window pass flags both sides (no pair is
+    built), and one aggregate takes the three minima.
     """
-    flagged_plays = temporal.asof_join(
-        plays.select("user_id", "song_name", "event_happened_at"), challenges, ["user_id"],
-        "event_happened_at", "event_happened_at", ["event_id"], tolerance_ms,
-        strict=True, precision="millis", direction="backward", how="inner")
-    flagged_challenges = temporal.asof_join(
-        challenges.select("user_id", "challenge_name", "event_happened_at"), plays,
-        ["user_id"], "event_happened_at", "event_happened_at", ["event_id"], tolerance_ms,
-        strict=True, precision="millis", direction="forward", how="inner")
-    by_play = flagged_plays.groupBy("user_id").agg(
-        F.min("song_name").alias("first_challenge_song"),
-        F.min("event_happened_at").alias("first_song_played_after_challenge_at"))
-    by_challenge = flagged_challenges.groupBy("user_id").agg(
-        F.min("challenge_name").alias("first_challenge"))
-    return by_play.join(by_challenge, "user_id", "inner").select("user_id", *ATTRIBUTION_COLUMNS)
+    flags = temporal.band_flags(plays, challenges, ["user_id"], "event_happened_at",
+                                "event_happened_at", tolerance_ms,
+                                left_cols=["song_name", "event_happened_at"],
+                                right_cols=["challenge_name"])
+    play = (F.col("side") == "left") & F.col("paired")
+    challenge = (F.col("side") == "right") & F.col("paired")
+    return (flags.groupBy("user_id").agg(
+                F.min(F.when(play, F.col("l_song_name"))).alias("first_challenge_song"),
+                F.min(F.when(challenge, F.col("r_challenge_name"))).alias("first_challenge"),
+                F.min(F.when(play, F.col("l_event_happened_at")))
+                 .alias("first_song_played_after_challenge_at"))
+            .where(F.col("first_song_played_after_challenge_at").isNotNull())
+            .select("user_id", *ATTRIBUTION_COLUMNS))
 
 
 def plays_flagged_from_challenge(plays: DataFrame, challenges: DataFrame,

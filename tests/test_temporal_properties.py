@@ -106,3 +106,24 @@ def test_band_pairs_equal_brute_force(spark, seed):
                       if lu is not None and lu == ru and lt is not None and rt is not None
                       and 0 < _ms(lt) - _ms(rt) <= TOL)
     assert pairs == expected
+
+
+@pytest.mark.parametrize("seed", [8, 9, 10])
+def test_band_flags_equal_brute_force(spark, seed):
+    left = _rows(seed, 120, 0)
+    right = _rows(seed + 13, 120, 10_000)
+    schema = "user_id bigint, event_id bigint, t timestamp"
+    got = temporal.band_flags(spark.createDataFrame(left, schema),
+                              spark.createDataFrame(right, schema), ["user_id"], "t", "t",
+                              TOL, left_cols=["event_id"], right_cols=["event_id"],
+                              bucket_ms=TOL + 300)
+    rows = got.collect()
+    flagged_left = {r["l_event_id"] for r in rows if r["side"] == "left" and r["paired"]}
+    flagged_right = {r["r_event_id"] for r in rows if r["side"] == "right" and r["paired"]}
+    pairs = [(lid, rid) for lu, lid, lt in left for ru, rid, rt in right
+             if lu is not None and lu == ru and lt is not None and rt is not None
+             and 0 < _ms(lt) - _ms(rt) <= TOL]
+    assert flagged_left == {p[0] for p in pairs}
+    assert flagged_right == {p[1] for p in pairs}
+    usable = sum(1 for u, _, t in left + right if u is not None and t is not None)
+    assert len(rows) == usable
