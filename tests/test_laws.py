@@ -226,3 +226,23 @@ def test_streams_resume_after_a_stop_and_ignore_replays(spark, sf001, tmp_path):
     process(batch, 0)
     again = common.read_if_exists(spark, f"{work}/mart", refresh.schemas.MART)
     assert_same_bag(again.collect(), expected, "replayed mart batch")
+
+
+def test_mark_refresh_rebuilds_changed_users_and_keeps_the_rest(spark, sf01):
+    from spark_marts.plans import incremental
+
+    e = feed_io.load_events(spark, sf01)
+    before, _ = incremental.split_by_arrival(e, jobs.ACTIVITY_CUTOFF)
+    stored = incremental.build_activity(before).checkpoint(eager=True)
+    changed = incremental.changed_users_by_marks(stored, e["song_played"],
+                                                 e["challenge_opened"]).checkpoint(eager=True)
+    refreshed = jobs.activity_incremental_refresh(spark, sf01)
+    full = incremental.build_activity(e)
+    mine = refreshed.join(changed, "user_id", "left_semi")
+    assert_same_bag(mine.collect(), [tuple(r) for r in full.join(changed, "user_id",
+                                                                 "left_semi").collect()],
+                    "changed users")
+    others = refreshed.join(changed, "user_id", "left_anti")
+    assert_same_bag(others.collect(), [tuple(r) for r in stored.join(changed, "user_id",
+                                                                     "left_anti").collect()],
+                    "untouched users")
