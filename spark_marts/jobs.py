@@ -418,6 +418,11 @@ def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.signup_cohorts(incremental.build_activity(_events(spark, data_dir)))
 
 
+def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: distinct players, challenge openers and signups."""
+    return events.daily_activity(_events(spark, data_dir))
+
+
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and event date: rows, rows arriving over an hour late, and the largest delay."""
     return events.late_event_profile(_events(spark, data_dir))

@@ -37,6 +37,36 @@ def late_event_profile(events: dict[str, DataFrame],
         F.max("_delay_s").alias("max_delay_s"))
 
 
+def daily_activity(events: dict[str, DataFrame]) -> DataFrame:
+    """Per UTC day: distinct users who played, who opened a challenge, and who signed up.
+
+    A signup is a user's first login (its smallest login time).  The three logs
+    are put in one (day, kind, user) relation, reduced to distinct triples with
+    map-side partial aggregation, and counted per day in one more aggregate, so
+    a very active user costs one row per day and kind.
+    """
+    logins = events["login_events"].where(F.col("user_id").isNotNull())
+    signups = (logins.groupBy("user_id").agg(F.min("login_at").alias("t"))
+               .where(F.col("t").isNotNull())
+               .select(timefn.utc_date("t").alias("day"), F.lit("signup").alias("kind"),
+                       "user_id"))
+    parts = [signups]
+    for name, kind in (("song_played", "player"), ("challenge_opened", "challenger")):
+        df = events[name]
+        parts.append(df.where(F.col("user_id").isNotNull() &
+                              F.col("event_happened_at").isNotNull())
+                     .select(timefn.utc_date("event_happened_at").alias("day"),
+                             F.lit(kind).alias("kind"), "user_id"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    distinct = rows.distinct()
+    return distinct.groupBy("day").agg(
+        F.count_if(F.col("kind") == "player").alias("players"),
+        F.count_if(F.col("kind") == "challenger").alias("challengers"),
+        F.count_if(F.col("kind") == "signup").alias("signups"))
+
+
 #: Which column carries the date of each feed, and whether it is a timestamp.
 FRESHNESS_COLUMNS = {
     "country_report": ("date", False),
