@@ -137,3 +137,22 @@ def test_scans_prune_columns(spark, sf001):
 def test_geo_lookups_are_broadcast(spark, sf001):
     plan = _plan(jobs.network1_unified(spark, sf001))
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_upsert_table_refuses_a_changed_shape_and_replays_cleanly(spark, tmp_path, sf001):
+    from spark_marts.plans import incremental
+
+    dim = incremental.build_activity(feed_io.load_events(spark, sf001))
+    path = str(tmp_path / "dim")
+    incremental.write_keyed_table(dim, path)
+    updates = dim.limit(5).checkpoint(eager=True)
+    incremental.upsert_table(spark, path, updates, schemas.ACTIVITY)
+    once = sorted(map(tuple, incremental.read_keyed_table(spark, path, schemas.ACTIVITY)
+                      .collect()), key=str)
+    incremental.upsert_table(spark, path, updates, schemas.ACTIVITY)
+    twice = sorted(map(tuple, incremental.read_keyed_table(spark, path, schemas.ACTIVITY)
+                       .collect()), key=str)
+    assert once == twice and len(once) == dim.count()
+    with pytest.raises(ValueError):
+        incremental.upsert_table(spark, path, updates.withColumn("extra", F.lit(1)),
+                                 schemas.ACTIVITY)
