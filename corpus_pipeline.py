@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spark_marts.llm import (exact_duplicates, near_duplicates, packing, quality_model,
                              source_mixing)
@@ -18,9 +17,7 @@ from spark_marts.llm.common import materialize, read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
-    model = quality_model.train(docs, read_table(spark, data_dir, "labels"))
-    return (quality_model.score(docs, model)
-            .where(F.col("quality_score") >= quality_model.MIN_SCORE).select(*docs.columns))
+    return quality_model.keep_good(docs, read_table(spark, data_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

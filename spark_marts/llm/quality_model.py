@@ -126,19 +126,25 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
 
 
 def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``docs`` with a last column ``quality_score`` from 0 to 1, in place of one of that name.
+    """Score from 0 to 1 of each row of ``docs``, beside the row itself in the struct ``row``.
 
     Null texts are scored as empty ones.  Without a model every score is 1.
     """
+    rows = docs.select(F.struct("*").alias("row"), "text")
     if model is None:
-        return docs.withColumn("quality_score", F.lit(1.0))
+        return rows.select("row", F.lit(1.0).alias("score"))
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.scores(np.stack([features(t) for t in texts])) if len(texts) else [], dtype=float)
 
-    return docs.withColumn("quality_score", scored("text"))
+    return rows.select("row", scored("text").alias("score"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Train on ``labels`` and keep the documents that score MIN_SCORE or more, with all their columns."""
+    return score(docs, train(docs, labels)).where(F.col("score") >= MIN_SCORE).select("row.*")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -149,8 +155,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     return score(docs, train(docs, labels)).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= MIN_SCORE).cast("int").alias("predicted"))
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
 
 
 def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:

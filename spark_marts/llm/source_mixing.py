@@ -59,38 +59,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = SEED) -> DataFrame:
-    """``docs`` with a struct ``mix``: size, source_size, target and copies to take.
+    """What the mix takes of each row of ``docs``: size, source_size, target and copies.
 
-    A document is taken floor(rate) times, and once more when a number drawn
-    from the hash of its id is below the fraction.  Reruns therefore agree, and
-    rows that share a doc_id, null too, share their draw.  A null text has size
-    0.  Columns named like the struct's fields don't matter; one named ``mix``
-    is replaced.
+    The rows themselves are in the struct ``row``.  A document is taken
+    floor(rate) times, and once more when a number drawn from the hash of its id
+    is below the fraction.  Reruns therefore agree, and rows that share a
+    doc_id, null too, share their draw.  A null text has size 0.
     """
-    targets = materialize(
-        source_targets(docs.select("source", word_count(F.col("text")).alias("size")), weights, max_repeats),
-        "source_targets")
-    targets = targets.select(F.struct("*").alias("_source_plan"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    targets = materialize(source_targets(rows.select("source", "size"), weights, max_repeats), "source_targets")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    rate = F.col("_source_plan.rate")
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
-    return (docs.join(targets, docs["source"].eqNullSafe(F.col("_source_plan.source")))
-            .withColumn("mix", F.struct(word_count(F.col("text")).alias("size"),
-                                        F.col("_source_plan.source_size").alias("source_size"),
-                                        F.col("_source_plan.target").alias("target"),
-                                        copies.alias("copies")))
-            .drop("_source_plan"))
+    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
+    return (rows.join(targets, rows["source"].eqNullSafe(targets["source"]))
+            .select("row", "size", "source_size", "target", copies.cast("int").alias("copies")))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it.  See mixing_plan."""
-    plan = mixing_plan(docs, **options).where("mix.copies > 0")
-    return (plan.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    return (mixing_plan(docs, **options).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def documents_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of each document of the whole table, in words."""
     plan = mixing_plan(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    return plan.select("doc_id", "mix.size", "mix.source_size", "mix.target",
-                       (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
+    return plan.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
