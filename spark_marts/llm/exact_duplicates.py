@@ -10,6 +10,8 @@ from spark_marts.llm.common import materialize, read_table
 #: Parts into which the copies of one text are dealt, so that a text that fills
 #: a third of the table still spreads over many ranges.
 SALTS = 64
+#: Characters of a text that the sampled splitters hold.  A digest parts texts that start alike.
+PREFIX_CHARS = 64
 
 
 def normalized(text) -> F.Column:
@@ -33,11 +35,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     each.  Other columns of ``docs`` are ignored.
     """
     text = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalized(F.col("text")).alias("text"))
-            .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))))
-    part = Window.partitionBy("text", "salt").orderBy(F.asc_nulls_last("doc_id"))
+            .withColumns({"prefix": F.substring("text", 1, PREFIX_CHARS), "digest": F.xxhash64("text"),
+                          "salt": F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))}))
+    part = Window.partitionBy("prefix", "digest", "text", "salt").orderBy(F.asc_nulls_last("doc_id"))
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     parts = materialize(
-        text.repartitionByRange("text", "salt")
+        text.repartitionByRange("prefix", "digest", "salt")
         .select("doc_id", F.first("doc_id").over(whole).alias("first_id"),
                 F.count("*").over(whole).alias("copies"), F.row_number().over(part).alias("place"),
                 F.sha2("text", 256).alias("text_sha256")),
