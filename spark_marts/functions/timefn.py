@@ -13,16 +13,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_ms(ts: Column | str) -> Column:
-    """Epoch milliseconds of a timestamp, rounded down (floor of micros / 1000)."""
-    return F.unix_millis(_col(ts))
-
-
-def gap_ms(later: Column | str, earlier: Column | str) -> Column:
-    """Millisecond gap between two timestamps, each first floored to milliseconds."""
-    return epoch_ms(later) - epoch_ms(earlier)
-
-
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")

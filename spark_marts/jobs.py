@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +41,17 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # --- marketing mart ----------------------------------------------------------
 
-def marketing_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_mart_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the mart end to end and return it as written.
 
+    ``target`` names the folder that holds the tables ``mart`` and
+    ``quality_report``, whose earlier contents are replaced.  Without it, the run
+    gets a folder of its own under the checkpoint directory.
+
     Reads the five feeds with declared types, publishes the staged and
-    intermediate relations as views, writes the mart (replacing earlier
-    contents), runs the 38 quality checks on the same built rows and stores their
-    report beside it.  The built rows are persisted for the write and the checks,
-    so the mart is computed once.  A failing check does not stop the build.
+    intermediate relations as views, writes the mart, runs the 38 quality checks
+    on the written table and stores their report beside it.  A failing check does
+    not stop the build.
     """
     f = _feeds(spark, data_dir)
     feed_io.publish_view(marketing.stage_campaign_updates(f["campaign_updates"]),
@@ -68,15 +70,29 @@ def marketing_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "int_network1_unified")
     n2 = feed_io.publish_view(marketing.network2_with_geo(f["network2_report"]),
                               "int_network2_with_geo")
-    work = new_work_dir(spark, "marketing_mart")
-    built = marketing.marketing_performance(n1, n2).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        incremental.write_mart(built, f"{work}/mart")
-        sinks.write_table(quality.quality_report(f, built), f"{work}/quality_report")
-    finally:
-        built.unpersist()
-    return feed_io.publish_view(incremental.read_mart(spark, f"{work}/mart"),
-                                "mart_marketing_performance")
+    work = target or new_work_dir(spark, "marketing_mart")
+    incremental.write_mart(marketing.marketing_performance(n1, n2), f"{work}/mart")
+    mart = incremental.read_mart(spark, f"{work}/mart")
+    sinks.write_table(quality.quality_report(f, mart), f"{work}/quality_report")
+    return feed_io.publish_view(mart, "marketing_mart")
+
+
+def stored_mart_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the mart once as a table and answer the analyst reports from it.
+
+    Each report is written as a table of its own beside the mart in ``target``,
+    in place of an earlier one.  Returns the number of rows of each report.
+    """
+    work = target or new_work_dir(spark, "stored_reports")
+    mart = marketing_mart_build(spark, data_dir, work)
+    answers = {"network_overview": reports.network_overview, "top_countries": reports.top_countries,
+               "top_states": reports.top_states, "geo_coverage": reports.geo_coverage,
+               "campaign_leaders": reports.campaign_leaders, "daily_trend": reports.daily_trend,
+               "completeness_profile": reports.completeness_profile,
+               "cross_network_geo": reports.cross_network_geo}
+    rows = [(name, sinks.read_table(spark, sinks.write_table(report(mart), f"{work}/reports/{name}")).count())
+            for name, report in answers.items()]
+    return spark.createDataFrame(rows, "report string, rows long")
 
 
 def network1_unified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,6 +434,23 @@ def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.signup_cohorts(incremental.build_activity(_events(spark, data_dir)))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who signed up in a week, how many played in each week after."""
+    return activity.user_retention(_table(spark, data_dir, "login_events"),
+                                   _table(spark, data_dir, "song_played"))
+
+
+def challenge_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per challenge: opens, users, and opens that led to a song play within two seconds."""
+    return activity.challenge_conversion(_table(spark, data_dir, "challenge_opened"),
+                                         _table(spark, data_dir, "song_played"))
+
+
+def activity_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven checks of the stored activity dimension and its logs."""
+    return quality.activity_quality_report(user_activity_dim(spark, data_dir), _events(spark, data_dir))
+
+
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: distinct players, challenge openers and signups."""
     return events.daily_activity(_events(spark, data_dir))
@@ -436,10 +469,15 @@ def feed_freshness(spark: SparkSession, data_dir: str,
 
 
 def event_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three logs partitioned by event date; return plays read back."""
+    """Write the three logs partitioned by event date; return plays read back.
+
+    Each written table is read back and published as ``<table>_by_date``.
+    """
     work = new_work_dir(spark, "event_layout")
     paths = events.write_event_layout(_events(spark, data_dir), work)
-    return events.read_event_layout(spark, paths["song_played"], "song_played")
+    back = {name: feed_io.publish_view(events.read_event_layout(spark, path, name), f"{name}_by_date")
+            for name, path in paths.items()}
+    return back["song_played"]
 
 
 # --- incremental refresh -----------------------------------------------------
@@ -494,6 +532,16 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str,
     return incremental.refresh_mart(spark, path, f, new)
 
 
+def mart_incremental_geo_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mart, then rebuild only the dates that the next dictionary delivery changes."""
+    f = _feeds(spark, data_dir)
+    path = f"{new_work_dir(spark, 'mart_places')}/mart"
+    incremental.write_mart(marketing.build_mart(f), path)
+    new = spark.read.schema(f["geo_dictionary"].schema).parquet(
+        feed_io.table_path(data_dir, "geo_dictionary_new"))
+    return incremental.refresh_mart_places(spark, path, f, new)
+
+
 # --- streaming refresh -------------------------------------------------------
 
 def attributed_plays_stream(spark: SparkSession, data_dir: str) -> DataFrame:

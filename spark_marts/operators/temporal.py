@@ -192,8 +192,10 @@ def band_flags(left: DataFrame, right: DataFrame, by: Sequence[str], left_time:
     order = Window.partitionBy(*by, "_b").orderBy("_m", "_side")
     back = F.last(F.when(F.col("_side") == 1, F.col("_m")), ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ahead = F.first(F.when(F.col("_side") == 0, F.col("_m")), ignorenulls=True).over(
-        order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # From the latest row back, so that this frame too grows by one row at a time.
+    backwards = Window.partitionBy(*by, "_b").orderBy(F.desc("_m"), F.desc("_side"))
+    ahead = F.last(F.when(F.col("_side") == 0, F.col("_m")), ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     paired = F.when(F.col("_side") == 0, F.col("_m") - back <= F.lit(max_gap_ms)).otherwise(
         ahead - F.col("_m") <= F.lit(max_gap_ms))
     return (rows.withColumn("paired", F.coalesce(paired, F.lit(False)))

@@ -75,20 +75,26 @@ def collapse_deliveries(events: DataFrame, key: str = "event_id") -> DataFrame:
 
 def closest_challenge_per_play(plays: DataFrame, challenges: DataFrame,
                                tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
-    """Each play's latest strictly earlier challenge of the same user within tolerance."""
+    """Each play's latest strictly earlier challenge of the same user within tolerance.
+
+    Each delivery is matched on its own values, so one without a user or time
+    takes no part.  Of a play's matched deliveries, the one with the latest
+    challenge counts.  Only the few matches are grouped, not the logs.
+    """
     matched = temporal.asof_join(
-        collapse_deliveries(plays.select("user_id", "event_id", "song_name",
-                                         "event_happened_at")),
-        collapse_deliveries(challenges.select("user_id", "event_id", "challenge_name",
-                                              "event_happened_at")),
+        plays.select("user_id", "event_id", "song_name", "event_happened_at"),
+        challenges.select("user_id", "event_id", "challenge_name", "event_happened_at"),
         ["user_id"], "event_happened_at", "event_happened_at",
         ["event_id", "challenge_name", "event_happened_at"], tolerance_ms, strict=True,
         precision="micros", how="inner", prefix="c_")
-    return matched.select("user_id", F.col("event_id").alias("song_event_id"), "song_name",
-                      F.col("event_happened_at").alias("song_played_at"),
-                      F.col("c_event_id").alias("challenge_event_id"),
-                      F.col("c_challenge_name").alias("challenge_name"),
-                      F.col("c_event_happened_at").alias("challenge_happened_at"))
+    best = F.max(F.struct(F.col("c_event_happened_at").alias("challenge_happened_at"),
+                          F.col("c_event_id").alias("challenge_event_id"),
+                          F.col("c_challenge_name").alias("challenge_name"),
+                          F.col("event_happened_at").alias("song_played_at"), "song_name"))
+    return (matched.groupBy("user_id", F.col("event_id").alias("song_event_id"))
+            .agg(best.alias("best"))
+            .select("user_id", "song_event_id", "best.song_name", "best.song_played_at",
+                    "best.challenge_event_id", "best.challenge_name", "best.challenge_happened_at"))
 
 
 def first_attributed_play(plays: DataFrame, challenges: DataFrame,
@@ -223,6 +229,55 @@ def signup_cohorts(dim: DataFrame) -> DataFrame:
                       pct["guitar_users"].alias("pct_guitar_users"))
 
 
+def user_retention(logins: DataFrame, plays: DataFrame) -> DataFrame:
+    """Weekly retention of signup cohorts.
+
+    A user signs up at their earliest login; weeks start on Monday, in UTC.  Each
+    cohort has a row for every week from its own (week 0) to that of the latest
+    play in the log, also for weeks in which nobody played.
+    """
+    from spark_marts.functions import timefn
+
+    def week(time):
+        return timefn.week_start(timefn.utc_date(time))
+
+    users = (logins.where("user_id IS NOT NULL AND login_at IS NOT NULL").groupBy("user_id")
+             .agg(F.min("login_at").alias("first_login"))
+             .select("user_id", week("first_login").alias("cohort_week")))
+    played = (plays.where("user_id IS NOT NULL AND event_happened_at IS NOT NULL")
+              .select("user_id", week("event_happened_at").alias("week")).distinct())
+    active = (users.join(played, "user_id").where("week >= cohort_week")
+              .groupBy("cohort_week", "week").agg(F.count("*").alias("active_users")))
+    last = plays.select(F.max("event_happened_at").alias("t")).select(week("t")).scalar()
+    weeks = (users.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+             .withColumn("last", last).where("cohort_week <= last")
+             .withColumn("week", F.explode(F.expr("sequence(cohort_week, last, interval 7 days)"))))
+    counted = weeks.join(active, ["cohort_week", "week"], "left").withColumn(
+        "active_users", F.coalesce("active_users", F.lit(0)).cast("long"))
+    return counted.select(
+        "cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"),
+        "cohort_users", "active_users",
+        (F.lit(100.0) * F.col("active_users") / F.col("cohort_users")).alias("retention_pct"))
+
+
+def challenge_conversion(challenges: DataFrame, plays: DataFrame,
+                         tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """Per challenge name, how many distinct opens a play of the same user followed in time.
+
+    A play counts for each open it follows.  Null is a name of its own.
+    """
+    flagged = temporal.asof_join(
+        challenges.select("user_id", "event_id", "challenge_name", "event_happened_at"),
+        plays.select("user_id", "event_happened_at"), ["user_id"], "event_happened_at",
+        "event_happened_at", ["event_happened_at"], tolerance_ms, strict=True,
+        direction="forward", precision="micros", how="left", prefix="p_")
+    led = F.when(F.col("p_event_happened_at").isNotNull(), F.col("event_id"))
+    counts = flagged.groupBy("challenge_name").agg(
+        F.count_distinct("event_id").alias("opens"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct(led).alias("played_opens"))
+    return counts.withColumn("conversion_pct", F.lit(100.0) * F.col("played_opens") / F.col("opens"))
+
+
 def variant_diff(rewrite: DataFrame, original: DataFrame) -> DataFrame:
     """Per user: row counts of both variants and whether login and attribution agree."""
     diff = compare.diff_tables(rewrite, original, "user_id",

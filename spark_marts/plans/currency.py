@@ -26,7 +26,8 @@ def daily_rates(rates: DataFrame, until: DataFrame) -> DataFrame:
     spans = (rates.groupBy("currency").agg(F.min("rate_date").alias("_first"))
              .join(last_day, how="inner"))
     days = spans.select("currency", F.explode(F.sequence("_first", "_last")).alias("date"))
-    known = rates.select("currency", F.col("rate_date").alias("date"), "rate")
+    # One rate a day: of several quotes the highest, unless the caller chose before.
+    known = rates.groupBy("currency", F.col("rate_date").alias("date")).agg(F.max("rate").alias("rate"))
     w = (Window.partitionBy("currency").orderBy("date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (days.join(known, ["currency", "date"], "left")

@@ -28,7 +28,10 @@ from spark_marts.plans import activity, marketing
 from spark_marts.sources import schemas, sinks
 
 USER_BUCKET = "user_bucket"
+#: Buckets of the rows that a stream saves.
 DEFAULT_USER_BUCKETS = 16
+#: Rows of one bucket of a keyed table, about, and the fewest buckets.
+ROWS_PER_BUCKET, MIN_BUCKETS = 200_000, 8
 
 
 # --- activity ----------------------------------------------------------------
@@ -92,18 +95,6 @@ def batch_has_null_user_logins(batch: dict[str, DataFrame]) -> bool:
     return not batch["login_events"].where(F.col("user_id").isNull()).isEmpty()
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: str = "user_id") -> DataFrame:
-    """Rows of ``stored`` whose key is not updated, plus every update row.
-
-    Raises when the two schemas differ, so a changed model never silently
-    mixes shapes in one table.
-    """
-    sinks.require_same_schema(stored, updates)
-    keys = updates.select(F.col(key).alias("_upd_key"))
-    kept = stored.join(keys, stored[key].eqNullSafe(keys["_upd_key"]), "left_anti")
-    return kept.unionByName(updates)
-
-
 def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(USER_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
@@ -112,9 +103,21 @@ def stored_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(USER_BUCKET, T.LongType())])
 
 
+def _layout_path(path: str) -> str:
+    return f"{path.rstrip('/')}_layout"
+
+
 def write_keyed_table(df: DataFrame, path: str, key: str = "user_id",
-                      buckets: int = DEFAULT_USER_BUCKETS) -> str:
-    """Write a table keyed by ``key``, partitioned by a hash bucket of the key."""
+                      buckets: int | None = None) -> str:
+    """Write a table keyed by ``key``, partitioned by a hash bucket of the key.
+
+    The number of buckets follows from the number of rows unless it is given.
+    It is stored beside the table, so that later upserts find each key's bucket.
+    """
+    if buckets is None:
+        df = df.checkpoint(eager=True)
+        buckets = max(MIN_BUCKETS, 1 + df.count() // ROWS_PER_BUCKET)
+    sinks.write_table(df.sparkSession.range(1).select(F.lit(buckets).alias("buckets")), _layout_path(path))
     return sinks.write_table(_bucketed(df, key, buckets).hint("rebalance", USER_BUCKET), path,
                              partition_by=[USER_BUCKET], sort_by=[key])
 
@@ -124,13 +127,14 @@ def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType,
-                 key: str = "user_id", buckets: int = DEFAULT_USER_BUCKETS) -> None:
+                 key: str = "user_id") -> None:
     """Upsert ``updates`` into the keyed table at ``path``, rewriting touched buckets only.
 
     Replaying the same updates leaves the table as it was.
     """
     stored = sinks.read_table(spark, path, stored_schema(schema))
     sinks.require_same_schema(stored.drop(USER_BUCKET), updates)
+    buckets = sinks.read_table(spark, _layout_path(path)).first()["buckets"]
     upd = _bucketed(updates, key, buckets).checkpoint(eager=True)
     # At most ``buckets`` ids: filtering on the partition column skips every
     # folder the updates do not touch.
@@ -192,10 +196,15 @@ def touched_dates(all_feeds: dict[str, DataFrame], new: dict[str, DataFrame]) ->
 
 
 def rebuild_dates(all_feeds: dict[str, DataFrame], dates: DataFrame) -> DataFrame:
-    """The mart rows of the given dates, rebuilt from all feed rows of those dates."""
+    """The mart rows of the given dates, rebuilt from all feed rows of those dates.
+
+    The dates, at most one a calendar day, are collected, so that the scans of
+    the reports skip the files and row groups of other days.
+    """
+    days = [r["date"] for r in dates.distinct().collect()]
     limited = dict(all_feeds)
     for n in REPORTS:
-        limited[n] = all_feeds[n].join(dates, "date", "left_semi")
+        limited[n] = all_feeds[n].where(F.col("date").isin(days) if days else F.lit(False))
     return marketing.build_mart(limited)
 
 
@@ -208,6 +217,31 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_table(spark, path, schemas.MART)
 
 
+def dates_with_changed_places(feeds: dict[str, DataFrame], new_dictionary: DataFrame) -> DataFrame:
+    """Dates of network 1 rows whose country or place differs between two dictionary deliveries.
+
+    A place differs when the rows with its id are not the same, repeats counted,
+    so the order of a delivery doesn't matter.
+    """
+    old = feeds["geo_dictionary"]
+    new = new_dictionary.select(*old.columns)
+    changed = (old.exceptAll(new).select("id").unionByName(new.exceptAll(old).select("id"))
+               .distinct().checkpoint(eager=True))
+    dates = [feeds[table].join(changed, F.col(place) == F.col("id"), "left_semi").select("date")
+             for table, place in (("country_report", "country_id"), ("detailed_report", "country_id"),
+                                  ("detailed_report", "state_id"))]
+    return dates[0].unionByName(dates[1]).unionByName(dates[2]).where("date IS NOT NULL").distinct()
+
+
+def refresh_mart_places(spark: SparkSession, path: str, feeds: dict[str, DataFrame],
+                        new_dictionary: DataFrame) -> DataFrame:
+    """Replace the dates of the stored mart that a new dictionary delivery changes; return the table."""
+    dates = dates_with_changed_places(feeds, new_dictionary)
+    rebuilt = rebuild_dates({**feeds, "geo_dictionary": new_dictionary}, dates)
+    sinks.replace_partitions(rebuilt.hint("rebalance", "date"), path, ["date"])
+    return read_mart(spark, path)
+
+
 def refresh_mart(spark: SparkSession, path: str, all_feeds: dict[str, DataFrame],
                  new: dict[str, DataFrame]) -> DataFrame:
     """Replace the touched date partitions of the stored mart; return the table."""

@@ -97,13 +97,13 @@ def network1_facts(country_report: DataFrame, detailed_report: DataFrame) -> Dat
 # --- geo choice --------------------------------------------------------------
 
 def priority_dedup(facts: DataFrame) -> DataFrame:
-    """One row per (date, campaign, country): lowest state id first, country row last.
+    """One row per (date, campaign, country): state rows first, by state id, nulls last.
 
     Rows tied on the state id (repeats, or re-sent rows with other metrics) are
     ordered by spend, impressions and clicks, nulls last, so reruns keep the
     same row.
     """
-    order = []
+    order = [F.col("report_granularity") != "state"]
     for c in ["state_id", *METRICS]:
         order += [F.col(c).isNull(), F.col(c)]
     return ranking.dedup_by_priority(facts, GROUP_KEY, order, FACT_COLUMNS

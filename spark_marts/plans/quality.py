@@ -203,3 +203,39 @@ def quality_report(feeds: dict[str, DataFrame], mart: DataFrame) -> DataFrame:
         out = out.unionByName(p)
     return out.select("check", F.col("violations").cast("long"),
                       F.when(F.col("violations") == 0, "pass").otherwise("fail").alias("status"))
+
+
+def activity_violations(dim: DataFrame, events: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Offending rows of each check on the activity dimension and its logs, by check.
+
+    Comparisons with null are no violation.
+    """
+    attributed = "first_song_played_after_challenge_at"
+    rules = {
+        "user_id_null": "user_id IS NULL",
+        "first_login_null": "first_login IS NULL",
+        "play_before_login": "first_played_at < first_login",
+        "plays_out_of_order": "first_played_at > last_played_at",
+        "challenge_play_out_of_range": f"{attributed} < first_played_at OR {attributed} > last_played_at",
+    }
+    found = {name: dim.where(rule) for name, rule in rules.items()}
+    known = dim.where("user_id IS NOT NULL")
+    found["user_id_repeated"] = known.groupBy("user_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    for name, table, time in (("login", "login_events", "login_at"), ("play", "song_played", "event_happened_at"),
+                              ("challenge", "challenge_opened", "event_happened_at")):
+        found[f"{name}_incomplete"] = events[table].where(f"user_id IS NULL OR {time} IS NULL")
+    logins = events["login_events"].select("user_id").distinct()
+    for name, table in (("player", "song_played"), ("challenger", "challenge_opened")):
+        users = events[table].select("user_id").where("user_id IS NOT NULL").distinct()
+        found[f"{name}_without_login"] = users.join(logins, "user_id", "left_anti")
+    return found
+
+
+def activity_quality_report(dim: DataFrame, events: dict[str, DataFrame]) -> DataFrame:
+    """(check, violations, status) of each check in ``activity_violations``; pass ``dim`` as stored."""
+    counts = [rows.agg(F.count("*").alias("violations")).select(F.lit(name).alias("check"), "violations")
+              for name, rows in activity_violations(dim, events).items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))

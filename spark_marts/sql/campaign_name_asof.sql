@@ -1,15 +1,15 @@
 -- Deduplicated network 1 facts with the name in force on their date.
 WITH facts AS (
-    SELECT date, campaign_id, country_id, state_id, spend, impressions, clicks
+    SELECT date, campaign_id, country_id, state_id, spend, impressions, clicks, 1 AS grain
     FROM detailed_report
     UNION ALL
-    SELECT date, campaign_id, country_id, CAST(NULL AS BIGINT), spend, impressions, clicks
+    SELECT date, campaign_id, country_id, CAST(NULL AS BIGINT), spend, impressions, clicks, 2
     FROM country_report
 ),
 kept AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY date, campaign_id, country_id
-                                     ORDER BY state_id IS NULL, state_id, spend IS NULL, spend,
+                                     ORDER BY grain, state_id IS NULL, state_id, spend IS NULL, spend,
                                               impressions IS NULL, impressions, clicks IS NULL, clicks) AS rn
         FROM facts) WHERE rn = 1
 ),

@@ -1,20 +1,15 @@
 -- Each play's latest earlier challenge of the user within 2 s (ties: largest event id).
-WITH p AS (
-    SELECT event_id, max(user_id) AS user_id, max(song_name) AS song_name,
-           max(event_happened_at) AS t
-    FROM song_played GROUP BY event_id
-),
-c AS (
-    SELECT event_id, max(user_id) AS user_id, max(challenge_name) AS challenge_name,
-           max(event_happened_at) AS t
-    FROM challenge_opened GROUP BY event_id
-),
-m AS (
-    SELECT p.user_id, p.event_id AS song_event_id, p.song_name, p.t AS song_played_at,
-           c.event_id AS challenge_event_id, c.challenge_name, c.t AS challenge_happened_at,
-           row_number() OVER (PARTITION BY p.event_id ORDER BY c.t DESC, c.event_id DESC) AS rn
-    FROM p JOIN c ON c.user_id = p.user_id AND c.t < p.t
-     AND epoch_us(p.t) // 1000 - epoch_us(c.t) // 1000 <= 2000
+WITH m AS (
+    SELECT p.user_id, p.event_id AS song_event_id, p.song_name,
+           p.event_happened_at AS song_played_at, c.event_id AS challenge_event_id,
+           c.challenge_name, c.event_happened_at AS challenge_happened_at,
+           row_number() OVER (PARTITION BY p.user_id, p.event_id
+                              ORDER BY c.event_happened_at DESC, c.event_id DESC,
+                                       c.challenge_name DESC NULLS LAST, p.event_happened_at DESC,
+                                       p.song_name DESC NULLS LAST) AS rn
+    FROM song_played p JOIN challenge_opened c
+      ON c.user_id = p.user_id AND c.event_happened_at < p.event_happened_at
+     AND epoch_us(p.event_happened_at) // 1000 - epoch_us(c.event_happened_at) // 1000 <= 2000
 ),
 closest AS (
     SELECT user_id, song_event_id, song_name, song_played_at, challenge_event_id,

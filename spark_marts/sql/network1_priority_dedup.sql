@@ -10,6 +10,6 @@ WITH facts AS (
 )
 SELECT date, campaign_id, country_id, state_id, spend, impressions, clicks, report_granularity
 FROM (SELECT *, row_number() OVER (PARTITION BY date, campaign_id, country_id
-                                   ORDER BY state_id IS NULL, state_id, spend IS NULL, spend,
+                                   ORDER BY report_granularity <> 'state', state_id IS NULL, state_id, spend IS NULL, spend,
                                               impressions IS NULL, impressions, clicks IS NULL, clicks) AS rn FROM facts)
 WHERE rn = 1

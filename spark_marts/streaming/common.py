@@ -22,12 +22,17 @@ KIND = "_table"
 
 def stream_table(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one table: files named ``<table>*.parquet`` in ``folder``."""
-    reader = (spark.readStream.schema(schemas.ALL_TABLES[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """A file stream of one table in ``folder``.
+
+    The table is a file or a folder of files named ``<table>.parquet``, or
+    several that are numbered (``<table>-001.parquet``).  A missing one raises.
+    """
+    path = f"{folder.rstrip('/')}/{table}{{,-[0-9]*}}.parquet"
+    spark.read.schema(schemas.ALL_TABLES[table]).parquet(path)
+    reader = spark.readStream.schema(schemas.ALL_TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def superset_schema(tables: list[str]) -> T.StructType:
@@ -76,7 +81,8 @@ def save_batch(parts: dict[str, DataFrame], root: str, batch_id: int,
     for table, df in parts.items():
         path = f"{root}/{table}/batch_id={batch_id}"
         if table in prune_keys:
-            (df.withColumn(PRUNE_KEY, prune_keys[table]).write.mode("overwrite")
+            (df.withColumn(PRUNE_KEY, prune_keys[table]).hint("rebalance", PRUNE_KEY)
+               .write.mode("overwrite")
                .partitionBy(PRUNE_KEY).parquet(path))
         else:
             df.write.mode("overwrite").parquet(path)
