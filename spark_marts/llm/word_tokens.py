@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers.  Beyond it, the worker starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Latin letters in lower case: a word of these alone is one piece for the tokenizer.
 LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 #: Such a word with ASCII punctuation behind it: two pieces.
