@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_marts.plans import activity, events, incremental, marketing, quality, reports
+from spark_marts.plans import (acquisition, activity, activity_summary, currency, events, incremental, marketing,
+                               quality, reports)
 from spark_marts.session import new_work_dir
 from spark_marts.sources import feeds as feed_io
 from spark_marts.sources import schemas, sinks
@@ -77,6 +78,28 @@ def marketing_mart_build(spark: SparkSession, data_dir: str, target: str | None
     return feed_io.publish_view(mart, "marketing_mart")
 
 
+def marketing_mart_from_csv(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
+    """Build the mart from the five feeds delivered as ``<csv_dir>/<table>.csv``.
+
+    ``target`` is that of :func:`marketing_mart_build`; the imported feeds go there too.
+    """
+    work = target or new_work_dir(spark, "csv_mart")
+    return marketing_mart_build(spark, feed_io.import_csv(spark, csv_dir, f"{work}/feeds"), work)
+
+
+def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad report row with its spend converted to US dollars at the day's rate."""
+    return currency.ad_spend_in_usd(_feeds(spark, data_dir), _table(spark, data_dir, "network2_currencies"),
+                                    _table(spark, data_dir, "exchange_rates"))
+
+
+def acquisition_cost_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad spend against signups and players, per month and country, with the cost per signup."""
+    return acquisition.cost_by_country(
+        normalize_currency(spark, data_dir), _table(spark, data_dir, "geo_dictionary"),
+        _table(spark, data_dir, "login_events"), _table(spark, data_dir, "song_played"))
+
+
 def stored_mart_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the mart once as a table and answer the analyst reports from it.
 
@@ -522,6 +545,16 @@ def activity_upsert_by_batch_keys(spark: SparkSession, data_dir: str,
     return incremental.read_keyed_table(spark, path, schemas.ACTIVITY)
 
 
+def activity_summary_refresh(spark: SparkSession, data_dir: str, cutoff=ACTIVITY_CUTOFF) -> DataFrame:
+    """Store the dimension and its summary as of ``cutoff``, then refresh the groups of changed users."""
+    e = _events(spark, data_dir)
+    dim = _stored_activity(spark, e, cutoff, "activity_summary")
+    summary = f"{new_work_dir(spark, 'activity_summary')}/summary"
+    activity_summary.write_summary(incremental.read_keyed_table(spark, dim, schemas.ACTIVITY), summary)
+    activity_summary.refresh(spark, dim, summary, e, incremental.split_by_arrival(e, cutoff)[1])
+    return activity_summary.read_summary(spark, summary)
+
+
 def mart_incremental_refresh(spark: SparkSession, data_dir: str,
                              cutoff: dt.date = MART_CUTOFF) -> DataFrame:
     """Store the mart as of ``cutoff``, then rebuild only the dates new rows touch."""

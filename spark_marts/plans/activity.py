@@ -33,9 +33,14 @@ ATTRIBUTION_COLUMNS = ["first_challenge_song", "first_challenge",
 
 
 def signup_spine(logins: DataFrame) -> DataFrame:
-    """One row per user_id: country and time of the earliest login (nulls last)."""
-    return ranking.first_per_key(logins, "user_id", "login_at", ["country"]).select(
-        "user_id", "country", F.col("login_at").alias("first_login"))
+    """One row per user_id: country and time of the earliest login (nulls last).
+
+    Of logins tied on that time the smallest country counts, null only if all lack one.
+    """
+    first = F.min(F.struct(F.col("login_at").isNull().alias("no_time"), "login_at",
+                           F.col("country").isNull().alias("no_country"), "country"))
+    return logins.groupBy("user_id").agg(first.alias("first")).select(
+        "user_id", "first.country", F.col("first.login_at").alias("first_login"))
 
 
 def first_login_ties(logins: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spark_marts.sources import schemas
 
 
+#: Stands for null while CSV is parsed, so that '' stays apart.  Unicode keeps
+#: this character out of texts.
+NO_VALUE = "\uffff"
+
+
 def table_path(folder: str, table: str) -> str:
     """Location of one table inside a folder of ``<table>.parquet`` datasets."""
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -32,6 +37,10 @@ def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
                 .option("enforceSchema", False)
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
+                .option("multiLine", True)
+                .option("escape", '"')
+                .option("nullValue", NO_VALUE)
+                .option("dateFormat", "yyyy-MM-dd")
                 .csv(path))
     if fmt == "parquet":
         return reader.parquet(path)
@@ -43,6 +52,19 @@ def load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_feed(spark, table_path(folder, table), table)
 
 
+def import_csv(spark: SparkSession, folder: str, target: str) -> str:
+    """Import the five feeds from CSV (``<folder>/<table>.csv``, a file or a folder of files).
+
+    Writes each as ``<target>/<table>.parquet``, so that every job can run on
+    ``target``.  All columns are parsed here, also those that a job wouldn't
+    read: a malformed value, row or header ends the import with an error.
+    """
+    for table in schemas.FEEDS:
+        feed = read_feed(spark, f"{folder.rstrip('/')}/{table}.csv", table, fmt="csv")
+        feed.write.mode("overwrite").parquet(table_path(target, table))
+    return target
+
+
 def load_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five ad-network feeds of a folder, by table name."""
     return {name: load_table(spark, folder, name) for name in schemas.FEEDS}

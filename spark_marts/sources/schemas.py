@@ -75,6 +75,18 @@ CHALLENGE_OPENED = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+NETWORK2_CURRENCIES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("currency", T.StringType()),
+])
+
+EXCHANGE_RATES = T.StructType([
+    T.StructField("currency", T.StringType()),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("usd_rate", T.DecimalType(18, 6)),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 #: The five ad-network feeds, by table name.
 FEEDS = {
     "geo_dictionary": GEO_DICTIONARY,
@@ -98,7 +110,13 @@ EVENT_TIME = {
     "challenge_opened": "event_happened_at",
 }
 
-ALL_TABLES = {**FEEDS, **EVENT_LOGS}
+#: What converts spend to US dollars, by table name.
+CURRENCY_TABLES = {
+    "network2_currencies": NETWORK2_CURRENCIES,
+    "exchange_rates": EXCHANGE_RATES,
+}
+
+ALL_TABLES = {**FEEDS, **EVENT_LOGS, **CURRENCY_TABLES}
 
 MART = T.StructType([
     T.StructField("date", T.DateType()),

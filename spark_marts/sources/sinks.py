@@ -27,6 +27,7 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write a feed as CSV with a header, keeping padding and telling '' from null."""
     (df.write.mode("overwrite").option("header", True)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("escape", '"')
        .csv(path))
     return path
 

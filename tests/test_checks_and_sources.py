@@ -100,6 +100,32 @@ def test_csv_reader_round_trip_and_failfast(spark, tmp_path, sf001):
         feed_io.read_feed(spark, str(swapped), "country_report", fmt="csv").collect()
 
 
+def test_csv_keeps_every_text_and_refuses_malformed_files(spark, tmp_path, sf001):
+    # Made-up names with everything that CSV treats specially.
+    names = [None, "", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash", "\\", '\\"', "\\N", "two\nlines",
+             "cr\rhere", "crlf\r\n", "\n", "\r", "#x", "\t", "null", "é日本"]
+    geo = spark.createDataFrame([(i, n, n, None) for i, n in enumerate(names)],
+                                feed_io.schemas.GEO_DICTIONARY)
+    csv = tmp_path / "csv"
+    for name, feed in {**feed_io.load_feeds(spark, sf001), "geo_dictionary": geo}.items():
+        sinks.write_csv(feed, f"{csv}/{name}.csv")
+    back = feed_io.load_feeds(spark, feed_io.import_csv(spark, str(csv), str(tmp_path / "in")))
+    assert sorted(map(tuple, back["geo_dictionary"].collect())) == sorted(map(tuple, geo.collect()))
+    plain = feed_io.load_table(spark, sf001, "network2_report")
+    assert back["network2_report"].exceptAll(plain).isEmpty() and plain.exceptAll(back["network2_report"]).isEmpty()
+    for i, text in enumerate(["campaign_id,update_date,name\n1,2024-01-01\n", "campaign_id,update_date,name\n1,2024-01-01,a,b\n",
+                              "campaign_id,update_date,name\n1,2024-01,a\n", "campaign_id,day,name\n1,2024-01-01,a\n",
+                              "campaign_id,update_date,name\nx1,2024-01-01,a\n"]):
+        folder = tmp_path / f"bad{i}"
+        folder.mkdir()
+        for name in feed_io.schemas.FEEDS:
+            if name != "campaign_updates":
+                (folder / f"{name}.csv").symlink_to(csv / f"{name}.csv")
+        (folder / "campaign_updates.csv").write_text(text)
+        with pytest.raises(Exception):
+            feed_io.import_csv(spark, str(folder), str(tmp_path / "refused"))
+
+
 def test_schema_change_is_refused(spark):
     a = spark.createDataFrame([(1, "x")], "user_id bigint, v string")
     b = spark.createDataFrame([(1, 2)], "user_id bigint, v bigint")
