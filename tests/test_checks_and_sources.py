@@ -122,7 +122,7 @@ def test_csv_keeps_every_text_and_refuses_malformed_files(spark, tmp_path, sf001
             if name != "campaign_updates":
                 (folder / f"{name}.csv").symlink_to(csv / f"{name}.csv")
         (folder / "campaign_updates.csv").write_text(text)
-        with pytest.raises(Exception):
+        with pytest.raises(Exception, match="MALFORMED|malformed|header"):
             feed_io.import_csv(spark, str(folder), str(tmp_path / "refused"))
 
 

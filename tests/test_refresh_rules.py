@@ -9,7 +9,7 @@ import pytest
 
 from spark_marts import jobs
 from spark_marts.operators import temporal
-from spark_marts.plans import activity, currency, incremental, marketing
+from spark_marts.plans import activity, activity_summary, currency, incremental, marketing
 from spark_marts.sources import feeds, schemas
 from spark_marts.streaming import common, refresh
 
@@ -104,6 +104,30 @@ def test_an_upsert_leaves_other_buckets_as_written(spark, logs, tmp_path):
     assert bag(incremental.read_keyed_table(spark, path, schemas.ACTIVITY)) == bag(dim)
 
 
+def test_a_summary_follows_users_to_other_groups(spark, logs, tmp_path):
+    dim, summary = str(tmp_path / "dim"), str(tmp_path / "summary")
+    stored = incremental.build_activity(logs)
+    incremental.write_keyed_table(stored, dim)
+    activity_summary.write_summary(stored, summary)
+    # Made-up late logins: all users of the stored group but one signed up earlier, elsewhere or nowhere known.
+    late = spark.createDataFrame([(7, "FR", at(-10**9), at(10**6)), (8, None, at(-10**9), at(10**6)),
+                                  (None, "DE", at(0), at(10**6)), (10, "DE", None, at(10**6))],
+                                 schemas.ALL_TABLES["login_events"])
+    batch = {name: df.limit(0) for name, df in logs.items()} | {"login_events": late}
+    events = {**logs, "login_events": logs["login_events"].unionByName(late)}
+    day, before = T.date(), (T - dt.timedelta(seconds=10**6)).date()
+    for _ in range(2):  # a replay changes nothing
+        activity_summary.refresh(spark, dim, summary, events, batch)
+        got = {(r.country, r.signup_date, r.users, r.challenge_players)
+               for r in activity_summary.read_summary(spark, summary).collect()}
+        assert got == {("FR", before, 1, 0), (None, before, 1, 1), ("DE", day, 1, 1), ("DE", None, 1, 0)}
+    moved = spark.createDataFrame([(9, "FR", at(-10**9), at(10**7))], schemas.ALL_TABLES["login_events"])
+    events["login_events"] = events["login_events"].unionByName(moved)
+    activity_summary.refresh(spark, dim, summary, events, {**batch, "login_events": moved})
+    assert {r[:3] for r in bag(activity_summary.read_summary(spark, summary))} == {
+        ("FR", before, 2), (None, before, 1), ("DE", None, 1)}
+
+
 def test_a_second_build_replaces_the_stored_mart_and_reports(spark, sf001, tmp_path):
     target = str(tmp_path / "mart")
     first = jobs.stored_mart_reports(spark, sf001, target).collect()
