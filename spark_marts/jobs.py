@@ -42,12 +42,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # --- marketing mart ----------------------------------------------------------
 
-def marketing_mart_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def marketing_mart_build(spark: SparkSession, data_dir: str, target: str | None = None,
+                         table: str | None = None) -> DataFrame:
     """Build the mart end to end and return it as written.
 
-    ``target`` names the folder that holds the tables ``mart`` and
-    ``quality_report``, whose earlier contents are replaced.  Without it, the run
-    gets a folder of its own under the checkpoint directory.
+    Each run writes the tables ``mart`` and ``quality_report`` to a new folder in
+    ``target``, by default the checkpoint directory.  ``table`` is the catalog
+    name of the mart: from the end of the run it stands for the new mart instead
+    of an earlier one, whose files stay until their owner removes them.
 
     Reads the five feeds with declared types, publishes the staged and
     intermediate relations as views, writes the mart, runs the 38 quality checks
@@ -71,20 +73,24 @@ def marketing_mart_build(spark: SparkSession, data_dir: str, target: str | None
         "int_network1_unified")
     n2 = feed_io.publish_view(marketing.network2_with_geo(f["network2_report"]),
                               "int_network2_with_geo")
-    work = target or new_work_dir(spark, "marketing_mart")
+    work = new_work_dir(spark, "marketing_mart", target)
     incremental.write_mart(marketing.marketing_performance(n1, n2), f"{work}/mart")
     mart = incremental.read_mart(spark, f"{work}/mart")
     sinks.write_table(quality.quality_report(f, mart), f"{work}/quality_report")
+    if table:
+        sinks.name_table(spark, f"{work}/mart", table, schemas.MART)
     return feed_io.publish_view(mart, "marketing_mart")
 
 
-def marketing_mart_from_csv(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
+def marketing_mart_from_csv(spark: SparkSession, csv_dir: str, target: str | None = None,
+                            table: str | None = None) -> DataFrame:
     """Build the mart from the five feeds delivered as ``<csv_dir>/<table>.csv``.
 
-    ``target`` is that of :func:`marketing_mart_build`; the imported feeds go there too.
+    ``target`` and ``table`` are those of :func:`marketing_mart_build`; the
+    imported feeds get a new folder in ``target`` too.
     """
-    work = target or new_work_dir(spark, "csv_mart")
-    return marketing_mart_build(spark, feed_io.import_csv(spark, csv_dir, f"{work}/feeds"), work)
+    imported = feed_io.import_csv(spark, csv_dir, new_work_dir(spark, "csv_feeds", target))
+    return marketing_mart_build(spark, imported, target, table)
 
 
 def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,20 +106,22 @@ def acquisition_cost_by_country(spark: SparkSession, data_dir: str) -> DataFrame
         _table(spark, data_dir, "login_events"), _table(spark, data_dir, "song_played"))
 
 
-def stored_mart_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stored_mart_reports(spark: SparkSession, data_dir: str, target: str | None = None,
+                        table: str | None = None) -> DataFrame:
     """Build the mart once as a table and answer the analyst reports from it.
 
-    Each report is written as a table of its own beside the mart in ``target``,
-    in place of an earlier one.  Returns the number of rows of each report.
+    Each report is written as a table of its own, to a new folder in ``target``.
+    ``target`` and ``table`` are those of :func:`marketing_mart_build`.  Returns
+    the number of rows of each report.
     """
-    work = target or new_work_dir(spark, "stored_reports")
-    mart = marketing_mart_build(spark, data_dir, work)
+    mart = marketing_mart_build(spark, data_dir, target, table)
+    work = new_work_dir(spark, "stored_reports", target)
     answers = {"network_overview": reports.network_overview, "top_countries": reports.top_countries,
                "top_states": reports.top_states, "geo_coverage": reports.geo_coverage,
                "campaign_leaders": reports.campaign_leaders, "daily_trend": reports.daily_trend,
                "completeness_profile": reports.completeness_profile,
                "cross_network_geo": reports.cross_network_geo}
-    rows = [(name, sinks.read_table(spark, sinks.write_table(report(mart), f"{work}/reports/{name}")).count())
+    rows = [(name, sinks.read_table(spark, sinks.write_table(report(mart), f"{work}/{name}")).count())
             for name, report in answers.items()]
     return spark.createDataFrame(rows, "report string, rows long")
 

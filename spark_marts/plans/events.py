@@ -100,7 +100,7 @@ def with_event_date(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_event_layout(events: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each log partitioned by event date, clustered by user and event time.
+    """Write each log as a new table partitioned by event date, clustered by user and event time.
 
     Rows are rebalanced on ``event_date`` so a day folder gets few files, while
     adaptive execution splits an oversized day across tasks instead of sending
@@ -115,7 +115,7 @@ def write_event_layout(events: dict[str, DataFrame], out_dir: str) -> dict[str,
                 .hint("rebalance", "event_date")
                 .sortWithinPartitions("event_date", "user_id", t))
         path = f"{out_dir.rstrip('/')}/{name}"
-        laid.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        laid.write.partitionBy("event_date").parquet(path)
         paths[name] = path
     return paths
 

@@ -108,8 +108,8 @@ def _layout_path(path: str) -> str:
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str = "user_id",
-                      buckets: int | None = None) -> str:
-    """Write a table keyed by ``key``, partitioned by a hash bucket of the key.
+                      buckets: int | None = None, mode: str = "error") -> str:
+    """Write a new table keyed by ``key``, partitioned by a hash bucket of the key.
 
     The number of buckets follows from the number of rows unless it is given.
     It is stored beside the table, so that later upserts find each key's bucket.
@@ -117,9 +117,9 @@ def write_keyed_table(df: DataFrame, path: str, key: str = "user_id",
     if buckets is None:
         df = df.checkpoint(eager=True)
         buckets = max(MIN_BUCKETS, 1 + df.count() // ROWS_PER_BUCKET)
-    sinks.write_table(df.sparkSession.range(1).select(F.lit(buckets).alias("buckets")), _layout_path(path))
+    sinks.write_table(df.sparkSession.range(1).select(F.lit(buckets).alias("buckets")), _layout_path(path), mode=mode)
     return sinks.write_table(_bucketed(df, key, buckets).hint("rebalance", USER_BUCKET), path,
-                             partition_by=[USER_BUCKET], sort_by=[key])
+                             partition_by=[USER_BUCKET], sort_by=[key], mode=mode)
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -209,7 +209,7 @@ def rebuild_dates(all_feeds: dict[str, DataFrame], dates: DataFrame) -> DataFram
 
 
 def write_mart(mart: DataFrame, path: str) -> str:
-    """Write the mart partitioned by date (full refresh)."""
+    """Write the mart as a new table partitioned by date."""
     return sinks.write_table(mart.hint("rebalance", "date"), path, partition_by=["date"])
 
 

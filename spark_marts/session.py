@@ -57,6 +57,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint root for one job run."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def new_work_dir(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """A fresh, unique folder for one job run, in ``parent`` or else under the shared checkpoint root."""
+    return f"{(parent or checkpoint_root(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -55,13 +55,13 @@ def load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def import_csv(spark: SparkSession, folder: str, target: str) -> str:
     """Import the five feeds from CSV (``<folder>/<table>.csv``, a file or a folder of files).
 
-    Writes each as ``<target>/<table>.parquet``, so that every job can run on
-    ``target``.  All columns are parsed here, also those that a job wouldn't
+    Writes each as a new ``<target>/<table>.parquet``, so that every job can run
+    on ``target``; a table that is there already ends the import with an error.  All columns are parsed here, also those that a job wouldn't
     read: a malformed value, row or header ends the import with an error.
     """
     for table in schemas.FEEDS:
         feed = read_feed(spark, f"{folder.rstrip('/')}/{table}.csv", table, fmt="csv")
-        feed.write.mode("overwrite").parquet(table_path(target, table))
+        feed.write.parquet(table_path(target, table))
     return target
 
 

@@ -1,4 +1,7 @@
-"""Writers for built tables: full refresh, partition replacement and read-back."""
+"""Writers for built tables: new tables, names that point to them, partition replacement and read-back.
+
+A new table never takes the place of files that are there already.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet, replacing what was at ``path`` (full refresh).
+                sort_by: Sequence[str] = (), mode: str = "error") -> str:
+    """Write ``df`` as Parquet to the new folder ``path``; one that exists raises.
 
     ``sort_by`` clusters rows inside each written file so that readers filtering
     on those columns skip row groups by their min/max statistics.
@@ -24,17 +27,28 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a feed as CSV with a header, keeping padding and telling '' from null."""
-    (df.write.mode("overwrite").option("header", True)
+    """Write a feed to a new folder as CSV with a header, keeping padding and telling '' from null."""
+    (df.write.option("header", True)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("escape", '"')
        .csv(path))
     return path
 
 
+def name_table(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
+    """Let the catalog name ``name`` stand for the written table, in place of an earlier one.
+
+    Readers of the name see the old table until the new one is complete.  The
+    old one's files stay where they are.  The name is a view, so a table of that
+    name is refused rather than replaced.
+    """
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        sort_by: Sequence[str] = ()) -> str:
-    """Overwrite only the partitions present in ``df``; all others stay as written."""
+    """Overwrite only the partitions present in ``df`` of a table written here; all others stay as written."""
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

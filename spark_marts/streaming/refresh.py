@@ -146,7 +146,8 @@ def activity_batch(spark: SparkSession, raw: str, table: str,
         updates = incremental.rebuild_users(
             seen, users, include_null_user=incremental.batch_has_null_user_logins(saved_batch))
         if common.read_if_exists(spark, table, incremental.stored_schema(schemas.ACTIVITY)) is None:
-            incremental.write_keyed_table(updates, table)
+            # No table yet, but a first batch that was stopped may have left its layout.
+            incremental.write_keyed_table(updates, table, mode="overwrite")
         else:
             incremental.upsert_table(spark, table, updates, schemas.ACTIVITY)
 

@@ -123,7 +123,7 @@ def test_csv_keeps_every_text_and_refuses_malformed_files(spark, tmp_path, sf001
                 (folder / f"{name}.csv").symlink_to(csv / f"{name}.csv")
         (folder / "campaign_updates.csv").write_text(text)
         with pytest.raises(Exception, match="MALFORMED|malformed|header"):
-            feed_io.import_csv(spark, str(folder), str(tmp_path / "refused"))
+            feed_io.import_csv(spark, str(folder), str(tmp_path / f"refused{i}"))
 
 
 def test_schema_change_is_refused(spark):

@@ -6,11 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from spark_marts import jobs
 from spark_marts.operators import temporal
-from spark_marts.plans import activity, activity_summary, currency, incremental, marketing
-from spark_marts.sources import feeds, schemas
+from spark_marts.plans import activity, activity_summary, currency, incremental, marketing, reports
+from spark_marts.sources import feeds, schemas, sinks
 from spark_marts.streaming import common, refresh
 
 T = dt.datetime(2024, 5, 1, 12, 0, 0)
@@ -128,12 +129,25 @@ def test_a_summary_follows_users_to_other_groups(spark, logs, tmp_path):
         ("FR", before, 2), (None, before, 1), ("DE", None, 1)}
 
 
-def test_a_second_build_replaces_the_stored_mart_and_reports(spark, sf001, tmp_path):
-    target = str(tmp_path / "mart")
-    first = jobs.stored_mart_reports(spark, sf001, target).collect()
-    again = jobs.stored_mart_reports(spark, sf001, target).collect()
+def test_a_second_build_takes_the_name_and_leaves_all_files(spark, sf001, tmp_path):
+    (tmp_path / "mart").mkdir()
+    (tmp_path / "mart" / "notes.txt").write_text("not the library's")
+    spark.sql("CREATE OR REPLACE VIEW mart_by_name AS SELECT 1 AS earlier")
+    first = jobs.stored_mart_reports(spark, sf001, str(tmp_path), "mart_by_name").collect()
+    files = {f for f in tmp_path.rglob("*") if f.is_file()}
+    again = jobs.stored_mart_reports(spark, sf001, str(tmp_path), "mart_by_name").collect()
     assert first == again and len(first) == 8
-    assert bag(incremental.read_mart(spark, f"{target}/mart")) == bag(jobs._mart(spark, sf001))
+    assert files < {f for f in tmp_path.rglob("*") if f.is_file()}
+    named, built = spark.table("mart_by_name"), jobs._mart(spark, sf001)
+    assert named.dtypes == built.dtypes and bag(named) == bag(built)
+    assert bag(reports.top_countries(named)) == bag(jobs.top_countries(spark, sf001))
+
+
+def test_a_new_table_never_replaces_files(spark, tmp_path):
+    path = sinks.write_table(spark.range(3), str(tmp_path / "table"))
+    with pytest.raises(AnalysisException):
+        sinks.write_table(spark.range(5), path)
+    assert sinks.read_table(spark, path).count() == 3
 
 
 def test_a_new_dictionary_refreshes_only_the_dates_it_changes(spark, sf001):
