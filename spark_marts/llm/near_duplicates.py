@@ -8,6 +8,8 @@ are then compared, so that only exact similarity decides about a link.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,20 +23,17 @@ from spark_marts.llm.common import (connected_components, group_bounds, material
 
 #: Words of a shingle.
 SHINGLE_WORDS = 5
-#: Two documents are linked from this similarity on, in percent.
-MIN_PERCENT = 85
-#: Bands of a sketch and coordinates of a band.  At similarity 0.85 a pair
-#: misses every band with probability 3e-7.
-BANDS, BAND_ROWS = 32, 6
-#: Sketches that agree on a smaller share are no candidates: at similarity 0.85
-#: the share is that low with a probability below 1e-6.
-LIKE_SKETCHES = 0.70
+#: Two documents are linked from this similarity on, in percent, unless another is given.
+MIN_PERCENT = 80
+#: Coordinates of a sketch.
+SKETCH_SIZE = 192
+#: A pair that is just similar enough misses every band with a lower probability than this.
+MISSED = 1e-6
 #: Most documents, and most shingles, of one block of a cluster.
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 4_000_000
 #: Most documents of a bucket whose sketches are compared with each other.
 BUCKET_DOCS = 4000
 
-_SIZE = BANDS * BAND_ROWS
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,7 +44,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_SEEDS = _mix(np.arange(1, 2 * _SIZE + 1, dtype=np.uint64) * _MULTIPLIER)
+_SEEDS = _mix(np.arange(1, 2 * SKETCH_SIZE + 1, dtype=np.uint64) * _MULTIPLIER)
 
 
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -73,31 +72,57 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     still empty after as many rounds as there are bins take the smallest hash of
     all elements in a round of their own, so every coordinate gets a value.
     """
-    bins = np.full(_SIZE, np.iinfo(np.uint64).max, np.uint64)
-    done, together = 0, 1 + 3 * _SIZE // len(shingles)
-    while done < _SIZE and bins.max() == np.iinfo(np.uint64).max:
-        rounds = np.arange(done, min(_SIZE, done + together), dtype=np.uint64)
+    bins = np.full(SKETCH_SIZE, np.iinfo(np.uint64).max, np.uint64)
+    done, together = 0, 1 + 3 * SKETCH_SIZE // len(shingles)
+    while done < SKETCH_SIZE and bins.max() == np.iinfo(np.uint64).max:
+        rounds = np.arange(done, min(SKETCH_SIZE, done + together), dtype=np.uint64)
         h = _mix(shingles[None, :] ^ _SEEDS[rounds][:, None])
-        at = ((h & np.uint64(0xFFFFFFFF)) * np.uint64(_SIZE)) >> np.uint64(32)
+        at = ((h & np.uint64(0xFFFFFFFF)) * np.uint64(SKETCH_SIZE)) >> np.uint64(32)
         np.minimum.at(bins, at.ravel().astype(np.int64),
                       ((rounds[:, None] << np.uint64(32)) | (h >> np.uint64(32))).ravel())
         done += together
     for b in np.flatnonzero(bins == np.iinfo(np.uint64).max):
-        bins[b] = np.uint64((_SIZE + int(b)) << 32) | (_mix(shingles ^ _SEEDS[_SIZE + b]).min()
+        bins[b] = np.uint64((SKETCH_SIZE + int(b)) << 32) | (_mix(shingles ^ _SEEDS[SKETCH_SIZE + b]).min()
                                                        >> np.uint64(32))
     return bins
 
 
-def _band_keys(bins: np.ndarray) -> np.ndarray:
-    rows = _mix(bins).reshape(BANDS, BAND_ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for i in range(BAND_ROWS):
+@functools.cache
+def band_rows(min_percent: float) -> int:
+    """Coordinates of a band: the most with which MISSED holds at ``min_percent``."""
+    share = min_percent / 100
+    return max((n for n in range(1, SKETCH_SIZE + 1) if (1 - share ** n) ** (SKETCH_SIZE // n) < MISSED),
+               default=1)
+
+
+@functools.cache
+def least_alike(min_percent: float) -> int:
+    """Coordinates on which two sketches must agree to be candidates.
+
+    A pair of similarity ``min_percent`` agrees on fewer with a tenth of the
+    probability MISSED at most.
+    """
+    share, below = min_percent / 100, 0.0
+    for n in range(SKETCH_SIZE):
+        below += math.comb(SKETCH_SIZE, n) * share ** n * (1 - share) ** (SKETCH_SIZE - n)
+        if below > MISSED / 10:
+            return n
+    return SKETCH_SIZE
+
+
+def _band_keys(bins: np.ndarray, size: int) -> np.ndarray:
+    """A key per band of ``size`` coordinates; what is left over belongs to no band."""
+    bands = SKETCH_SIZE // size
+    rows = _mix(bins[:bands * size]).reshape(bands, size)
+    key = np.arange(bands, dtype=np.uint64)
+    for i in range(size):
         key = key * _MULTIPLIER + rows[:, i]
     return _mix(key).view(np.int64)
 
 
-def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterable[pa.RecordBatch], min_percent: float) -> Iterator[pa.RecordBatch]:
     """A row per document: size and digest of its set, band keys and a byte per coordinate."""
+    band = band_rows(min_percent)
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
@@ -107,7 +132,7 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 bins = sketch(found) if len(found) else None
-                keys.append(None if bins is None else _band_keys(bins))
+                keys.append(None if bins is None else _band_keys(bins, band))
                 coordinates.append(None if bins is None else _mix(bins).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -136,18 +161,18 @@ def _stars(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return ids[moved], label[moved]
 
 
-def _alike(sketches: np.ndarray) -> np.ndarray:
+def _alike(sketches: np.ndarray, min_percent: float) -> np.ndarray:
     """Which sketches agree on enough coordinates."""
     out = np.empty((len(sketches),) * 2, bool)
     step = max(1, 4_000_000 // sketches.size)
     for i in range(0, len(sketches), step):
         same = (sketches[i:i + step, None] == sketches[None]).sum(2, dtype=np.int16)
-        out[i:i + step] = same >= LIKE_SKETCHES * _SIZE
+        out[i:i + step] = same >= least_alike(min_percent)
     return out
 
 
-def _similar(sets: list[np.ndarray]) -> np.ndarray:
-    """Which sets have at least MIN_PERCENT of their union in common, exactly."""
+def _similar(sets: list[np.ndarray], min_percent: float) -> np.ndarray:
+    """Which sets have at least ``min_percent`` of their union in common, exactly."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -164,12 +189,12 @@ def _similar(sets: list[np.ndarray]) -> np.ndarray:
         has[owner[lo:hi], at[lo:hi] - first] = 1
         common += has @ has.T
     union = sizes[:, None] + sizes[None] - common
-    linked = 100 * common >= MIN_PERCENT * union
+    linked = 100 * common >= min_percent * union
     np.fill_diagonal(linked, True)
     return linked
 
 
-def _links(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterable[pa.RecordBatch], column: str, min_percent: float) -> Iterator[pa.RecordBatch]:
     """Links inside each group of the column ``key``, by sketches or by full sets."""
     for table in whole_groups(batches, "key"):
         ids, values = table["doc_id"].to_numpy(), table[column]
@@ -178,20 +203,21 @@ def _links(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             if hi - lo < 2:
                 continue
             raw = [v.as_py() for v in values.slice(lo, hi - lo)]
-            linked = (_alike(np.frombuffer(b"".join(raw), np.uint8).reshape(len(raw), -1))
-                      if column == "sketch" else _similar([np.frombuffer(r, np.uint64) for r in raw]))
+            linked = (_alike(np.frombuffer(b"".join(raw), np.uint8).reshape(len(raw), -1), min_percent)
+                      if column == "sketch"
+                      else _similar([np.frombuffer(r, np.uint64) for r in raw], min_percent))
             found.append(_stars(linked, ids[lo:hi]))
         if found:
             a, b = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _links_by(groups: DataFrame, column: str) -> DataFrame:
+def _links_by(groups: DataFrame, column: str, min_percent: float) -> DataFrame:
     return (groups.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(lambda batches: _links(batches, column), "a long, b long"))
+            .mapInArrow(lambda batches: _links(batches, column, min_percent), "a long, b long"))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
+def _candidates(sets: DataFrame, min_percent: float) -> DataFrame:
     """Links between documents that share a bucket and have like sketches."""
     rows = sets.select("doc_id", F.explode("bands").alias("key"))
     buckets = materialize(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
@@ -202,10 +228,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
                                                            F.col("first").alias("b"))
     small = (members.where(F.col("n") <= BUCKET_DOCS).select("key", "doc_id")
              .join(sets.select("doc_id", "sketch"), "doc_id"))
-    return large.unionByName(_links_by(small, "sketch"))
+    return large.unionByName(_links_by(small, "sketch", min_percent))
 
 
-def _verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, min_percent: float) -> DataFrame:
     """Links confirmed on full sets.  Clusters above one block are compared block by block."""
     clusters = materialize(clusters.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"),
                            "clusters")
@@ -221,11 +247,11 @@ def _verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFram
                                                F.greatest("own", "other")).alias("key"))
     texts = docs.join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     full = materialize(texts.mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingles")
-    return _links_by(keyed.join(full, "doc_id"), "shingles")
+    return _links_by(keyed.join(full, "doc_id"), "shingles", min_percent)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose word shingles overlap by MIN_PERCENT or more.
+def near_duplicates(docs: DataFrame, min_percent: float = MIN_PERCENT) -> DataFrame:
+    """Group documents whose word shingles overlap by ``min_percent`` or more.
 
     Returns a row per row of ``docs``: doc_id, n_shingles, component_id (the
     smallest doc_id that can be reached over links, itself included) and kept
@@ -237,15 +263,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     rows = materialize(docs.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"),
+        lambda batches: _sketches(batches, min_percent),
+        "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"),
         "sketches")
     firsts = materialize(rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
                          .groupBy("set_key").agg(F.min("doc_id").alias("first")), "distinct_sets")
     sets = materialize(
         rows.join(firsts.withColumnRenamed("first", "doc_id"), ["set_key", "doc_id"], "left_semi")
         .dropDuplicates(["doc_id"]), "sets")
-    clusters = connected_components(_candidates(sets))
-    groups = connected_components(_verified(docs, sets, clusters))
+    clusters = connected_components(_candidates(sets, min_percent))
+    groups = connected_components(_verified(docs, sets, clusters, min_percent))
     merged = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id"))
     out = rows.select("doc_id", "n_shingles", "set_key").join(merged, "set_key", "left")
@@ -255,12 +282,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of the whole document table."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    """Near-duplicate groups of the whole document table, linked from a similarity of 85 % on."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), min_percent=85)
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, min_percent: float = MIN_PERCENT) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns."""
-    verdict = materialize(near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")),
-                          "near_copies")
+    verdict = materialize(near_duplicates(docs, min_percent).where("NOT kept")
+                          .select(F.col("doc_id").alias("dropped_id")), "near_copies")
     return docs.join(verdict, docs["doc_id"] == verdict["dropped_id"], "left_anti")

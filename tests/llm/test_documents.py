@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spark_marts.llm import (exact_duplicates, near_duplicates, packing, quality_model, source_mixing,
                              token_edits, word_tokens)
 from spark_marts.llm.common import connected_components
@@ -68,10 +69,30 @@ def test_near_duplicates(spark, rows):
     assert got[None].component_id is None and got[None].kept
 
 
+def test_near_copies_at_82_percent(spark, tmp_path):
+    text = [f"w{i}" for i in range(200)]
+    docs = documents(spark, [(1, " ".join(text), "a"), (2, " ".join(text[:181] + [f"x{i}" for i in range(19)]), "a"),
+                             (3, " ".join(text[:175] + [f"y{i}" for i in range(25)]), "a")])
+    sets = [set(near_duplicates.shingle_set(r.text).tolist()) for r in docs.orderBy("doc_id").collect()]
+    assert 0.81 < len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    assert len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.8
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert all(r.kept for r in near_duplicates.documents_near_duplicates(spark, str(tmp_path)).collect())
+
+
+def test_sketches_find_pairs_at_the_limit():
+    for percent in (50, 80, 85, 95):
+        size = near_duplicates.band_rows(percent)
+        assert (1 - (percent / 100) ** size) ** (near_duplicates.SKETCH_SIZE // size) < 1e-6
+    assert [near_duplicates.band_rows(p) for p in (80, 85)] == [5, 6]
+    assert [near_duplicates.least_alike(p) for p in (80, 85)] == [123, 135]
+
+
 def test_similarity_is_exact_and_sketches_fill():
     sets = [np.arange(0, 100, dtype=np.uint64), np.arange(8, 108, dtype=np.uint64),
             np.arange(9, 109, dtype=np.uint64), np.arange(500, 501, dtype=np.uint64)]
-    linked = near_duplicates._similar(sets)
+    linked = near_duplicates._similar(sets, 85)
     assert linked[0, 1] and not linked[0, 2] and linked[1, 2] and not linked[3, :3].any()
     for s in sets:
         assert near_duplicates.sketch(s).max() < np.iinfo(np.uint64).max
