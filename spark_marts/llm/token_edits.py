@@ -30,6 +30,9 @@ CUT = regex.compile(r"(?<=\p{L})(?= \p{L})")
 PERSONAL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]{1,190}\.[A-Za-z]{2,}"
             r"|(?<!\d)\+?\d[\d ()-]{7,18}\d")
 MASK = "[removed]"
+#: Columns of stored segments.
+TREE_ROWS = ("doc_id long, segments array<string>, segment_tokens array<long>, n_tokens long, "
+             "reencoded_chars long")
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -65,6 +68,19 @@ class SegmentTree:
         self.encoder, self.encoded = encoder, 0
         self._build(segments(text))
 
+    @classmethod
+    def stored(cls, parts: list[str], counts: list[int], encoder: tiktoken.Encoding) -> SegmentTree:
+        """The tree over segments whose token counts are known; nothing is encoded."""
+        tree = cls.__new__(cls)
+        tree.encoder, tree.encoded = encoder, 0
+        tree._build(parts, counts)
+        return tree
+
+    def leaves(self) -> tuple[list[str], list[int]]:
+        """Segments that hold text, and their token counts; one empty segment for an empty text."""
+        kept = [(p, n) for p, n in zip(self.parts, self.tokens[self.first:]) if p] or [("", 0)]
+        return [p for p, _ in kept], [n for _, n in kept]
+
     def _build(self, parts: list[str], counts: Sequence[int] | None = None) -> None:
         self.first = 1 << (len(parts) - 1).bit_length()
         self.parts = parts + [""] * (self.first - len(parts))
@@ -173,6 +189,68 @@ def masked_counts(docs: DataFrame, pattern: str = PERSONAL, mask: str = MASK,
                                  "reencoded_chars long, masked_text string"))
 
 
+def segment_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Segments of each document with their token counts, to be stored for later edits.
+
+    Returns a row per row of ``docs``: doc_id, segments, segment_tokens, n_tokens
+    and reencoded_chars (here all characters).  A null text has null segments
+    and 0 tokens.
+    """
+    path = vocabulary or vocabulary_file()
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            trees = [None if text is None else SegmentTree(text, encoding(path)) for text in part["text"].to_pylist()]
+            yield _tree_rows(part["doc_id"], trees)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(counted, TREE_ROWS)
+
+
+def edit_segments(stored: DataFrame, edits: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Apply a table of edits to what :func:`segment_counts` or this function returned.
+
+    ``edits`` has doc_id, start, end and new: the text ``new`` takes the place of
+    the characters from ``start`` to ``end``.  The edits of a document refer to
+    its text before all of them and don't overlap.  Returns the columns of
+    ``stored`` for all its rows; reencoded_chars is what these edits cost, 0
+    for a document without any.  Null texts and unknown documents aren't edited.
+    """
+    path = vocabulary or vocabulary_file()
+    listed = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.collect_list(F.struct(F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"),
+                                "new")).alias("edits"))
+
+    def edited(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            trees = []
+            for parts, counts, found in zip(*(part[c].to_pylist() for c in ("segments", "segment_tokens", "edits"))):
+                tree = None if parts is None else SegmentTree.stored(parts, counts, encoding(path))
+                places = sorted(((e["start"], e["end"], e["new"]) for e in found or []), reverse=True)
+                for start, end, new in places if tree else []:  # from the end, as in apply_edits
+                    tree.replace(start, end, new)
+                trees.append(tree)
+            yield _tree_rows(part["doc_id"], trees)
+
+    return (stored.select("doc_id", "segments", "segment_tokens").join(listed, "doc_id", "left")
+            .mapInArrow(edited, TREE_ROWS))
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):
+            yield batch.slice(at, 100)
+
+
+def _tree_rows(ids: pa.Array, trees: list[SegmentTree | None]) -> pa.RecordBatch:
+    leaves = [(None, None) if tree is None else tree.leaves() for tree in trees]
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array([p for p, _ in leaves], pa.list_(pa.string())),
+         pa.array([n for _, n in leaves], pa.list_(pa.int64())),
+         pa.array([tree.total if tree else 0 for tree in trees], pa.int64()),
+         pa.array([tree.encoded if tree else 0 for tree in trees], pa.int64())],
+        names=["doc_id", "segments", "segment_tokens", "n_tokens", "reencoded_chars"])
+
+
 def documents_masked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents before and after personal data are masked."""
     return masked_counts(read_table(spark, data_dir, "documents")).drop("masked_text")

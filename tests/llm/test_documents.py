@@ -172,6 +172,28 @@ def test_masked_counts_of_odd_rows(spark):
     assert got[2].masked_text is None and got[2].n_tokens == got[None].n_tokens == 0
 
 
+def test_stored_segments_take_rounds_of_edits(spark, tmp_path):
+    rng, encoder = random.Random(8), token_edits.encoding(token_edits.vocabulary_file())
+    # Segments end between two letters, so these words have no digits.
+    plain = [" ".join(rng.choice(["alpha", "Beta", "délta", "zeta,"]) for _ in range(n)) for n in (3000, 500, 400)]
+    texts = {1: plain[0], 2: "", 3: None, 4: plain[1]}
+    stored = token_edits.segment_counts(documents(spark, [(i, t, "s") for i, t in texts.items()]))
+    rounds = [[(1, 10, 15, "new"), (1, 9000, 9000, " more words"), (2, 0, 0, "first"), (3, 0, 0, "x"), (9, 0, 1, "x")],
+              [(1, 0, 12, ""), (2, 5, 5, " " + plain[2]), (1, 8990, 9010, "é")]]
+    for n, edits in enumerate(rounds):
+        stored.write.parquet(f"{tmp_path}/{n}")
+        table = spark.createDataFrame(edits, "doc_id long, start long, end long, new string")
+        stored = token_edits.edit_segments(spark.read.parquet(f"{tmp_path}/{n}"), table)
+        for i, start, end, new in sorted(edits, reverse=True):
+            if texts.get(i) is not None:
+                texts[i] = texts[i][:start] + new + texts[i][end:]
+        got = {r.doc_id: r for r in stored.collect()}
+        assert {i: r.segments and "".join(r.segments) for i, r in got.items()} == texts
+        assert {i: r.n_tokens for i, r in got.items()} == {
+            i: len(encoder.encode_ordinary(t or "")) for i, t in texts.items()}
+        assert 0 < got[1].reencoded_chars < len(texts[1]) / 2 and got[4].reencoded_chars == 0
+
+
 def test_quality_scores_on_held_out_rows(spark):
     rng = random.Random(1)
     rows = [(i, words(rng, 60) if i % 4 else "buy### now$$$ " * 30, "s") for i in range(1200)] + [(None, None, None)]
