@@ -502,10 +502,13 @@ def feed_freshness(spark: SparkSession, data_dir: str,
 def event_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three logs partitioned by event date; return plays read back.
 
-    Each written table is read back and published as ``<table>_by_date``.
+    Each written table is read back, compared with its log and published as
+    ``<table>_by_date``.
     """
     work = new_work_dir(spark, "event_layout")
-    paths = events.write_event_layout(_events(spark, data_dir), work)
+    logs = _events(spark, data_dir)
+    paths = events.write_event_layout(logs, work)
+    events.check_event_layout(spark, logs, paths)
     back = {name: feed_io.publish_view(events.read_event_layout(spark, path, name), f"{name}_by_date")
             for name, path in paths.items()}
     return back["song_played"]

@@ -120,6 +120,19 @@ def write_event_layout(events: dict[str, DataFrame], out_dir: str) -> dict[str,
     return paths
 
 
+def check_event_layout(spark: SparkSession, events: dict[str, DataFrame], paths: dict[str, str]) -> None:
+    """Read all rows of each written log back and raise if they aren't the rows of its input.
+
+    Rows are compared as a bag, by their number and the sum of their hashes.
+    """
+    for name, path in paths.items():
+        back = read_event_layout(spark, path, name)
+        values = [*back.columns, *(F.col(c).isNull() for c in back.columns)]
+        digest = [F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))]
+        if back.agg(*digest).first() != with_event_date(events[name], name).agg(*digest).first():
+            raise ValueError(f"{path} doesn't hold the rows of {name}")
+
+
 def read_event_layout(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a log written by :func:`write_event_layout`, with its declared types."""
     schema = T.StructType([*schemas.EVENT_LOGS[table].fields, T.StructField("event_date", T.DateType())])

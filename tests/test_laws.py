@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spark_marts import jobs
-from spark_marts.plans import activity, marketing
+from spark_marts.plans import activity, events, marketing
 from spark_marts.sources import feeds as feed_io
 from tests.compare import assert_same_bag, duck_rows
 from tests.conftest import data_root
@@ -164,12 +164,25 @@ def test_event_layout_round_trip(spark, sf01, capsys):
     raw = feed_io.load_table(spark, sf01, "song_played")
     cols = raw.columns
     assert_same_bag(back.select(*cols).collect(), [tuple(r) for r in raw.collect()], "layout")
+    for name in ("login_events", "challenge_opened"):
+        raw = feed_io.load_table(spark, sf01, name)
+        assert_same_bag(spark.table(f"{name}_by_date").select(*raw.columns).collect(),
+                        [tuple(r) for r in raw.collect()], name)
     capsys.readouterr()
     back.where(F.col("event_date") == "2024-03-01").explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
+@pytest.mark.parametrize("name", ["login_events", "challenge_opened"])
+def test_event_layout_notices_lost_rows(spark, sf001, monkeypatch, name):
+    write = events.write_event_layout
+    monkeypatch.setattr(events, "write_event_layout",
+                        lambda logs, out: write({**logs, name: logs[name].limit(5)}, out))
+    with pytest.raises(ValueError, match=name):
+        jobs.event_layout_write(spark, sf001)
+
+
 def test_approx_overview_is_close(spark, sf01):
     exact = {r["ad_network"]: r for r in jobs.network_overview(spark, sf01).collect()}
     approx = {r["ad_network"]: r for r in jobs.network_overview_approx(spark, sf01).collect()}
