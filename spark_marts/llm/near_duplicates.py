@@ -287,7 +287,21 @@ def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, min_percent: float = MIN_PERCENT) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns."""
-    verdict = materialize(near_duplicates(docs, min_percent).where("NOT kept")
-                          .select(F.col("doc_id").alias("dropped_id")), "near_copies")
-    return docs.join(verdict, docs["doc_id"] == verdict["dropped_id"], "left_anti")
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    Where documents share a doc_id or have none, each still counts on its own:
+    of a group's rows, the first by doc_id (null last) and text stays.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        dropped = materialize(near_duplicates(docs, min_percent).where("NOT kept")
+                              .select(F.col("doc_id").alias("dropped_id")), "near_copies")
+        return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")),
+                       "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "row.text"), min_percent)
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.sha2("row.text", 256), "row_id")
+    first = materialize(rows.select("row_id", order.alias("order"))
+                        .join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
+                        .groupBy("component_id").agg(F.min("order")["row_id"].alias("row_id")).select("row_id"),
+                        "kept_rows")
+    return rows.join(first, "row_id", "left_semi").select("row.*")

@@ -146,6 +146,8 @@ def _searched(batches: Iterable[pa.RecordBatch], codes: BinaryCodes, count: int)
                 held.append(part.filter(pa.array(~asks)))
             if not asks.any():
                 continue
+            if index is None and not held:
+                continue
             if index is None:
                 rows = pa.concat_tables(held)
                 index, held = PartIndex(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), codes), []
@@ -211,7 +213,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = NEIGHBOUR
                          F.lit(False).alias("asks"), "vec_id", "vector")
     asked = rows.where(is_query).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
                                         F.lit(True).alias("asks"), "vec_id", "vector")
-    found = (stored.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks")
+    found = (stored.unionByName(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "asks")
              .mapInArrow(lambda batches: _searched(batches, codes, count),
                          "query_id long, vec_id long, score double"))
     return (found.repartition("query_id").sortWithinPartitions("query_id")
