@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_marts.plans import (acquisition, activity, activity_summary, currency, events, incremental, marketing,
-                               quality, reports)
+from spark_marts.plans import (acquisition, active_users, activity, activity_summary, campaign_names, currency, events,
+                               funnel, geo_history, incremental, marketing, quality, reports, sessions, spend)
 from spark_marts.session import new_work_dir
 from spark_marts.sources import feeds as feed_io
 from spark_marts.sources import schemas, sinks
@@ -22,6 +22,7 @@ from spark_marts.sources import schemas, sinks
 ACTIVITY_CUTOFF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 MART_CUTOFF = dt.date(2024, 6, 1)
 FRESHNESS_AS_OF = dt.date(2024, 7, 1)
+NAMES_AS_OF = dt.date(2024, 6, 30)
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -106,6 +107,37 @@ def acquisition_cost_by_country(spark: SparkSession, data_dir: str) -> DataFrame
         _table(spark, data_dir, "login_events"), _table(spark, data_dir, "song_played"))
 
 
+def spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, impressions and clicks from single places up to the grand total, per month and overall."""
+    return spend.spend_subtotals(_mart(spark, data_dir))
+
+
+def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a campaign's spend is far from its usual level."""
+    return spend.spend_anomalies(_table(spark, data_dir, "country_report"), _table(spark, data_dir, "network2_report"))
+
+
+def state_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network 1's country totals split over states, cities and districts."""
+    return spend.state_spend_estimate(_table(spark, data_dir, "country_report"), _table(spark, data_dir, "detailed_report"))
+
+
+def campaign_name_clashes(spark: SparkSession, data_dir: str, as_of: dt.date = NAMES_AS_OF) -> DataFrame:
+    """Pairs of campaigns that carried the same name on the same days."""
+    return campaign_names.name_clashes(_table(spark, data_dir, "campaign_updates"),
+                                       _table(spark, data_dir, "network2_report"), as_of)
+
+
+def geo_dictionary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the places in the geo dictionary, with the deliveries in which they were valid."""
+    path = f"{new_work_dir(spark, 'geo_history')}/history"
+    first = _table(spark, data_dir, "geo_dictionary")
+    geo_history.start_history(first, path)
+    second = spark.read.schema(first.schema).parquet(feed_io.table_path(data_dir, "geo_dictionary_new"))
+    geo_history.add_delivery(spark, path, second, 2)
+    return geo_history.read_history(spark, path)
+
+
 def stored_mart_reports(spark: SparkSession, data_dir: str, target: str | None = None,
                         table: str | None = None) -> DataFrame:
     """Build the mart once as a table and answer the analyst reports from it.
@@ -514,6 +546,45 @@ def event_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return back["song_played"]
 
 
+def user_activity_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity dimension from event logs that are stored in buckets by user, without shuffling them.
+
+    The stored logs serve any other work per user as well; see
+    :func:`events.read_user_buckets`.
+    """
+    work = new_work_dir(spark, "user_buckets")
+    prefix = "logs_" + work.rsplit("-", 1)[-1]
+    events.write_user_buckets(_events(spark, data_dir), work, prefix)
+    most, heavy = events.read_user_buckets(spark, prefix)
+    return incremental.build_activity(most).unionByName(incremental.build_activity(heavy))
+
+
+def practice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's plays and challenges grouped into sessions that end with a pause of 30 minutes."""
+    e = _events(spark, data_dir)
+    return sessions.practice_sessions(e["song_played"], e["challenge_opened"])
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on each day and in the 7 and 28 days up to it, from stored daily summaries."""
+    e = _events(spark, data_dir)
+    path = f"{new_work_dir(spark, 'active_users')}/days"
+    active_users.write_summaries(active_users.daily_summaries([e["song_played"], e["challenge_opened"]]), path)
+    return active_users.rolling_active_users(active_users.read_summaries(spark, path))
+
+
+def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signup week, how many new users open a challenge, play after it and come back another day."""
+    e = _events(spark, data_dir)
+    return funnel.onboarding_funnel(e["login_events"], e["song_played"], e["challenge_opened"])
+
+
+def song_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song: plays, players, and how many plays came from challenges."""
+    e = _events(spark, data_dir)
+    return activity.song_performance(e["song_played"], e["challenge_opened"])
+
+
 # --- incremental refresh -----------------------------------------------------
 
 def _stored_activity(spark: SparkSession, e: dict[str, DataFrame], cutoff, name: str) -> str:

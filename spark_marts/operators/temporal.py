@@ -66,11 +66,15 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     def bucket(m: Column) -> Column:
         return F.floor(m / F.lit(bucket_ms))
 
+    # Under names of their own on both sides, the keys keep a partitioning that the
+    # inputs already have, such as buckets, through the union.
+    keys = {c: f"_by_{i}" for i, c in enumerate(by)}
+
     # Left side: its own row, no carried payload.
     lm = _ms(left_time) * F.lit(sign)
     lrows = (left.where(usable(left, left_time))
-             .select(*[F.col(c) for c in by],
-                     F.struct(*[F.col(c) for c in left_cols]).alias("_l"),
+             .select(*[F.col(c).alias(k) for c, k in keys.items()],
+                     F.struct(*[F.col(c) for c in left_cols if c not in keys]).alias("_l"),
                      F.lit(None).cast(
                          _payload_type(right, right_cols, right_time)).alias("_r"),
                      order_key(left_time).alias("_k"),
@@ -82,7 +86,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     # it is close enough to that bucket's start to match a row there.
     rm = _ms(right_time) * F.lit(sign)
     rbase = right.where(usable(right, right_time)).select(
-        *[F.col(c) for c in by],
+        *[F.col(c).alias(k) for c, k in keys.items()],
         F.struct(*[F.col(c) for c in dict.fromkeys([*right_cols, right_time])]).alias("_r"),
         order_key(right_time).alias("_k"),
         rm.alias("_m"))
@@ -90,12 +94,12 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
                    F.array(bucket(F.col("_m")), bucket(F.col("_m")) + 1)
                    ).otherwise(F.array(bucket(F.col("_m"))))
     rrows = (rbase.select("*", F.explode(carry).alias("_b"))
-             .select(*by, F.lit(None).cast(lrows.schema["_l"].dataType).alias("_l"),
+             .select(*keys.values(), F.lit(None).cast(lrows.schema["_l"].dataType).alias("_l"),
                      "_r", "_k", "_m", "_b", F.lit(1 if strict else 0).alias("_side")))
 
     # The payload is the last ordering key, so right rows tied in time are
     # always carried in the same order and reruns pick the same match.
-    w = (Window.partitionBy(*by, "_b").orderBy("_k", "_side", "_r")
+    w = (Window.partitionBy(*keys.values(), "_b").orderBy("_k", "_side", "_r")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = F.last("_r", ignorenulls=True).over(w)
     scanned = (lrows.unionByName(rrows)
@@ -108,7 +112,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
         within = within & (gap > 0)
     scanned = scanned.withColumn("_within", within)
     out = scanned.select(
-        *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+        *[F.col(keys.get(c, f"_l.{c}")).alias(c) for c in left_cols],
         *[F.when(F.col("_within"), F.col(f"_match.{c}")).alias(prefix + c) for c in right_cols],
         F.when(F.col("_within"), gap).alias("gap_ms"),
         F.col("_within"))

@@ -21,6 +21,7 @@ ALIASES = {
     "mart_stream_refresh": "marketing_mart",
     "activity_upsert_by_batch_keys": "user_activity_dim",
     "activity_stream_refresh": "user_activity_dim",
+    "user_activity_from_buckets": "user_activity_dim",
     "attributed_plays_stream": "closest_challenge_per_play",
 }
 

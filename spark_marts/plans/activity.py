@@ -283,6 +283,22 @@ def challenge_conversion(challenges: DataFrame, plays: DataFrame,
     return counts.withColumn("conversion_pct", F.lit(100.0) * F.col("played_opens") / F.col("opens"))
 
 
+def song_performance(plays: DataFrame, challenges: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """Per song, its plays, players and the plays that came right after a challenge.
+
+    Titles that differ only in case or outer spaces are one song; null and ''
+    are songs of their own.  An event whose deliveries differ in song counts for
+    each of them.
+    """
+    led = (closest_challenge_per_play(plays, challenges, tolerance_ms)
+           .select(F.col("song_event_id").alias("led_id")).distinct())
+    rows = plays.select(F.lower(F.trim("song_name")).alias("song"), "event_id", "user_id").distinct()
+    counts = rows.join(led, F.col("event_id") == F.col("led_id"), "left").groupBy("song").agg(
+        F.count_distinct("event_id").alias("plays"), F.count_distinct("user_id").alias("players"),
+        F.count_distinct("led_id").alias("challenge_plays"))
+    return counts.withColumn("challenge_pct", F.lit(100.0) * F.col("challenge_plays") / F.col("plays"))
+
+
 def variant_diff(rewrite: DataFrame, original: DataFrame) -> DataFrame:
     """Per user: row counts of both variants and whether login and attribution agree."""
     diff = compare.diff_tables(rewrite, original, "user_id",

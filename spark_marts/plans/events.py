@@ -137,3 +137,43 @@ def read_event_layout(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a log written by :func:`write_event_layout`, with its declared types."""
     schema = T.StructType([*schemas.EVENT_LOGS[table].fields, T.StructField("event_date", T.DateType())])
     return sinks.read_table(spark, path, schema)
+
+
+#: Rows that one bucket of a log holds, about, and the fewest and most buckets.
+BUCKET_ROWS, MIN_BUCKETS, MAX_BUCKETS = 5_000_000, 8, 50_000
+
+
+def write_user_buckets(events: dict[str, DataFrame], out_dir: str, prefix: str,
+                       bucket_rows: int = BUCKET_ROWS) -> None:
+    """Store the logs as catalog tables bucketed by user, so that work per user never shuffles them.
+
+    All logs share one number of buckets, and a bucket is sorted by user and
+    time.  Users with more rows than an average bucket would hold up the task
+    that reads theirs; they go to tables of their own that aren't bucketed.
+    Table names are ``<prefix>_<log>`` and ``<prefix>_<log>_heavy``, and their
+    files lie in the new folder ``out_dir``.
+    """
+    users = None
+    for df in events.values():
+        users = df.select("user_id") if users is None else users.unionByName(df.select("user_id"))
+    counts = users.groupBy("user_id").count().checkpoint()
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-total // bucket_rows)))
+    # At most as many users as buckets.
+    heavy = counts.where(F.col("count") > max(1, total // buckets)).select(F.col("user_id").alias("heavy_id"))
+    for name, df in events.items():
+        is_heavy = F.col("user_id").eqNullSafe(F.col("heavy_id"))
+        (df.join(heavy, is_heavy, "left_anti").repartition(buckets, "user_id")
+           .write.format("parquet").option("path", f"{out_dir}/{name}")
+           .bucketBy(buckets, "user_id").sortBy("user_id", schemas.EVENT_TIME[name]).saveAsTable(f"{prefix}_{name}"))
+        (df.join(heavy, is_heavy, "left_semi")
+           .write.format("parquet").option("path", f"{out_dir}/{name}_heavy").saveAsTable(f"{prefix}_{name}_heavy"))
+
+
+def read_user_buckets(spark: SparkSession, prefix: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The logs stored by :func:`write_user_buckets`: those in buckets and those of heavy users.
+
+    No user is in both, so results per user of the two parts can be put together.
+    """
+    return tuple({name: spark.table(f"{prefix}_{name}{part}").select(*schemas.EVENT_LOGS[name].fieldNames())
+                  for name in schemas.EVENT_LOGS} for part in ("", "_heavy"))

@@ -100,9 +100,8 @@ def read_saved(spark: SparkSession, root: str, table: str, prune_type: str | Non
     if prune_type is not None:
         read_schema = T.StructType([*schema.fields, T.StructField(PRUNE_KEY, _TYPES[prune_type]),
                                     T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(read_schema).parquet(f"{root}/{table}")
-    except AnalysisException:
+    df = _read_written(spark, f"{root}/{table}", read_schema)
+    if df is None:
         return spark.createDataFrame([], schema)
     if keep is not None:
         df = df.where(F.col(PRUNE_KEY).isin(keep) if keep else F.lit(False))
@@ -118,13 +117,22 @@ def small_key_list(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect()]
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet; any other error is raised."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path`` with the columns of ``schema``, or None where nothing was written yet."""
+    df = _read_written(spark, path, schema)
+    return None if df is None else df.select(*schema.fieldNames())
+
+
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:
     """Process everything available now, batch by batch, then stop."""
     query = (stream.writeStream.foreachBatch(process)

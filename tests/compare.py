@@ -8,7 +8,7 @@ from decimal import Decimal
 
 TABLES = ["geo_dictionary", "campaign_updates", "country_report", "detailed_report",
           "network2_report", "login_events", "song_played", "challenge_opened",
-          "network2_currencies", "exchange_rates"]
+          "network2_currencies", "exchange_rates", "geo_dictionary_new"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
