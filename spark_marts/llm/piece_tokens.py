@@ -125,25 +125,28 @@ class PieceTokens:
         rank, new = self._look_up(symbols, np.append(symbols[1:], 0))
         rank[np.append(run[1:] != run[:-1], True)] = _NONE
         while len(symbols):
-            starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+            last = np.ones(len(run) + 2, bool)
+            np.not_equal(run[1:], run[:-1], out=last[:len(run) - 1])
+            starts = np.append(0, np.flatnonzero(last[:len(run) - 1]) + 1)
             sizes = np.diff(np.append(starts, len(run)))
             best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
             hits = np.flatnonzero((rank == best) & (rank < _NONE))
             # Of overlapping pairs every second one merges, from the left.
             fresh = np.append(True, np.diff(hits) != 1)[:len(hits)]
-            order = np.arange(len(hits))
-            hits = hits[(order - np.maximum.accumulate(np.where(fresh, order, 0))) % 2 == 0]
+            if not fresh.all():
+                order = np.arange(len(hits))
+                hits = hits[(order - np.maximum.accumulate(np.where(fresh, order, 0))) % 2 == 0]
 
             merged = symbols.copy()
             merged[hits] = new[hits]
             gone = np.zeros(len(symbols) + 2, bool)
             gone[hits + 1] = True
-            last = np.append(run[1:] != run[:-1], [True, True])
             # Neighbours on the right: as they were when the merges go from left to right, and after all of them.
             inside = ~last[hits + 1]
             right, there = hits[inside], hits[inside] + 2
-            then, _ = self._look_up(merged[right], symbols[there])
             rank_right, new_right = self._look_up(merged[right], merged[there])
+            then, both = rank_right.copy(), np.flatnonzero(merged[there] != symbols[there])
+            then[both] = self._look_up(merged[right[both]], symbols[there[both]])[0]
             left = hits[(hits > 0) & ~gone[hits - 1]]
             left = left[run[left - 1] == run[left]]
             rank_left, new_left = self._look_up(merged[left - 1], merged[left])
@@ -151,8 +154,10 @@ class PieceTokens:
             # A new pair that ranks no later than the merged ones may come before them: order matters there.
             early = np.concatenate([run[right[np.minimum(then, rank_right) <= best[right]]],
                                     run[left[rank_left <= best[left]]]])
-            several = run[hits[1:]][run[hits[1:]] == run[hits[:-1]]]
-            ordered = np.intersect1d(early, several)
+            ordered = early[:0]
+            if len(early):
+                several = run[hits[1:]][run[hits[1:]] == run[hits[:-1]]]
+                ordered = np.intersect1d(early, several)
             rank[hits], rank[right], new[right] = _NONE, rank_right, new_right
             rank[left - 1], new[left - 1] = rank_left, new_left
 
@@ -169,12 +174,15 @@ class PieceTokens:
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word, none of them empty."""
         points = _code_points("".join(words))
-        ends = np.cumsum([len(w) for w in words])
-        # Characters that stand side by side in no piece never merge across.
-        keys = points[:-1] * _CODE_POINTS + points[1:]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        apart = np.zeros(len(points), bool)
+        apart[ends - sizes] = True
+        # Long words are cut between characters that stand side by side in no piece: nothing merges across.
+        inside = np.flatnonzero(np.repeat(sizes > REMEMBERED_WORD, sizes) & ~apart)
+        keys = points[inside - 1] * _CODE_POINTS + points[inside]
         near = np.minimum(np.searchsorted(self.joins, keys), len(self.joins) - 1)
-        apart = np.append(True, self.joins[near] != keys)
-        apart[ends[:-1]] = True
+        apart[inside] = self.joins[near] != keys
         found = self._merge(self.symbols[points], np.cumsum(apart))
         places = np.flatnonzero(found >= 0)
         tokens = found[places]
@@ -235,7 +243,11 @@ def _encoded(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.Record
 def _decoded(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     library = piece_tokens(path).library
     for batch in _parts(batches, "ids"):
-        texts = [None if ids is None else library.decode(ids) if ids else "" for ids in batch["ids"].to_pylist()]
+        lists = batch["ids"]
+        ends = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)))
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        texts = [None if not known else library.decode(flat[a:b].tolist()) if b > a else ""
+                 for known, a, b in zip(lists.is_valid().to_pylist(), ends[:-1].tolist(), ends[1:].tolist())]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                                          names=["doc_id", "ids", "text"])
 
