@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_marts.plans import (acquisition, active_users, activity, activity_summary, campaign_names, currency, events,
-                               funnel, geo_history, incremental, marketing, quality, reports, sessions, spend)
+from spark_marts.plans import (acquisition, active_users, activity, activity_summary, campaign_names, currency,
+                               event_history, events, funnel, geo_history, incremental, marketing, quality, reports, sessions, spend)
 from spark_marts.session import new_work_dir
 from spark_marts.sources import feeds as feed_io
 from spark_marts.sources import schemas, sinks
@@ -143,8 +143,10 @@ def stored_mart_reports(spark: SparkSession, data_dir: str, target: str | None =
     """Build the mart once as a table and answer the analyst reports from it.
 
     Each report is written as a table of its own, to a new folder in ``target``.
-    ``target`` and ``table`` are those of :func:`marketing_mart_build`.  Returns
-    the number of rows of each report.
+    ``target`` and ``table`` are those of :func:`marketing_mart_build`.  With a
+    ``table`` name, each report gets the name ``<table>_<report>``, which then
+    stands for the new report instead of an earlier run's.  Returns the number
+    of rows of each report.
     """
     mart = marketing_mart_build(spark, data_dir, target, table)
     work = new_work_dir(spark, "stored_reports", target)
@@ -153,9 +155,12 @@ def stored_mart_reports(spark: SparkSession, data_dir: str, target: str | None =
                "campaign_leaders": reports.campaign_leaders, "daily_trend": reports.daily_trend,
                "completeness_profile": reports.completeness_profile,
                "cross_network_geo": reports.cross_network_geo}
-    rows = [(name, sinks.read_table(spark, sinks.write_table(report(mart), f"{work}/{name}")).count())
-            for name, report in answers.items()]
-    return spark.createDataFrame(rows, "report string, rows long")
+    written = {name: sinks.read_table(spark, sinks.write_table(report(mart), f"{work}/{name}"))
+               for name, report in answers.items()}
+    if table:
+        for name, report in written.items():
+            sinks.name_table(spark, f"{work}/{name}", f"{table}_{name}", report.schema)
+    return spark.createDataFrame([(name, report.count()) for name, report in written.items()], "report string, rows long")
 
 
 def network1_unified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,6 +564,15 @@ def user_activity_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.build_activity(most).unionByName(incremental.build_activity(heavy))
 
 
+def event_history_refresh(spark: SparkSession, data_dir: str, cutoff: dt.datetime = ACTIVITY_CUTOFF) -> DataFrame:
+    """One history of all users' events without repeated deliveries, stored as of ``cutoff`` and then brought up to date."""
+    path = f"{new_work_dir(spark, 'event_history')}/events"
+    before, after = incremental.split_by_arrival(_events(spark, data_dir), cutoff)
+    event_history.start_history(before, path)
+    event_history.add_batch(spark, path, after)
+    return event_history.read_history(spark, path)
+
+
 def practice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's plays and challenges grouped into sessions that end with a pause of 30 minutes."""
     e = _events(spark, data_dir)

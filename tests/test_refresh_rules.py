@@ -143,6 +143,23 @@ def test_a_second_build_takes_the_name_and_leaves_all_files(spark, sf001, tmp_pa
     assert bag(reports.top_countries(named)) == bag(jobs.top_countries(spark, sf001))
 
 
+def test_named_reports_show_the_latest_run_only(spark, sf001, tmp_path):
+    jobs.stored_mart_reports(spark, sf001, str(tmp_path / "first"), "reports_by_name")
+    before = {r.report: bag(spark.table(f"reports_by_name_{r.report}"))
+              for r in jobs.stored_mart_reports(spark, sf001, str(tmp_path / "again"), "reports_by_name").collect()}
+    assert len(before) == 8 and before["top_countries"] == bag(jobs.top_countries(spark, sf001))
+    feeds = tmp_path / "feeds"
+    for name in schemas.FEEDS:
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.limit(0) if name == "network2_report" else rows).write.parquet(f"{feeds}/{name}.parquet")
+    counts = {r.report: r.rows for r in
+              jobs.stored_mart_reports(spark, str(feeds), str(tmp_path / "other"), "reports_by_name").collect()}
+    assert {r.ad_network for r in spark.table("reports_by_name_network_overview").collect()} == {
+        r.ad_network for r in spark.table("reports_by_name").select("ad_network").distinct().collect()}
+    assert counts["network_overview"] == 1 and counts["cross_network_geo"] == 0
+    assert all(spark.table(f"reports_by_name_{name}").count() == n for name, n in counts.items())
+
+
 def test_a_new_table_never_replaces_files(spark, tmp_path):
     path = sinks.write_table(spark.range(3), str(tmp_path / "table"))
     with pytest.raises(AnalysisException):
