@@ -10,7 +10,6 @@ import pytest
 from spark_marts import jobs
 from spark_marts.plans import event_history, incremental
 from spark_marts.sources import feeds, schemas, sinks
-from tests.conftest import data_root
 
 NOON = dt.datetime(2024, 3, 4, 12, tzinfo=dt.timezone.utc)
 
@@ -92,18 +91,21 @@ def test_a_few_users_are_read_from_their_buckets(spark, first):
     assert "user_bucket" in filters and "xxhash64" not in filters
 
 
+@pytest.fixture(scope="module")
+def refreshed(spark, sf001):
+    return bag(jobs.event_history_refresh(spark, sf001))
+
+
 @pytest.mark.parametrize("cutoff", [dt.datetime(2024, 2, 1), dt.datetime(2030, 1, 1)])
-def test_the_history_is_the_same_for_every_cutoff(spark, cutoff):
-    folder = os.path.join(data_root(), "sf0.001")
-    cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
-    assert bag(jobs.event_history_refresh(spark, folder, cutoff)) == bag(jobs.event_history_refresh(spark, folder))
+def test_the_history_is_the_same_for_every_cutoff(spark, sf001, refreshed, cutoff):
+    assert bag(jobs.event_history_refresh(spark, sf001, cutoff.replace(tzinfo=dt.timezone.utc))) == refreshed
 
 
-def test_many_batches_equal_one(spark, sf001, tmp_path):
+def test_many_batches_equal_one(spark, sf001, refreshed, tmp_path):
     events, path = feeds.load_events(spark, sf001), str(tmp_path / "batches")
     rest, start = incremental.split_by_arrival(events, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
     event_history.start_history(rest, path)
     for month in (3, 5, 12):
         batch, start = incremental.split_by_arrival(start, dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc))
         event_history.add_batch(spark, path, batch)
-    assert bag(event_history.read_history(spark, path)) == bag(jobs.event_history_refresh(spark, sf001))
+    assert bag(event_history.read_history(spark, path)) == refreshed
