@@ -139,8 +139,9 @@ def read_event_layout(spark: SparkSession, path: str, table: str) -> DataFrame:
     return sinks.read_table(spark, path, schema)
 
 
-#: Rows that one bucket of a log holds, about, and the fewest and most buckets.
-BUCKET_ROWS, MIN_BUCKETS, MAX_BUCKETS = 5_000_000, 8, 50_000
+#: Rows that one bucket of all logs holds, about, and the fewest and most buckets.  One task sorts
+#: a bucket several times over for the work per user, and all these sorts take memory at once.
+BUCKET_ROWS, MIN_BUCKETS, MAX_BUCKETS = 500_000, 8, 50_000
 
 
 def write_user_buckets(events: dict[str, DataFrame], out_dir: str, prefix: str,

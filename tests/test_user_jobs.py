@@ -119,3 +119,11 @@ def test_logs_in_buckets_are_not_shuffled(spark, sf001):
         assert "Exchange" not in dim._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+
+
+def test_buckets_of_logs_stay_small(spark):
+    prefix = "logs_" + uuid.uuid4().hex[:8]
+    logins = spark.range(4_600_000).selectExpr("id AS user_id", "timestamp'2024-03-04 12:00:00' AS login_at")
+    events.write_user_buckets({"login_events": logins}, new_work_dir(spark, "buckets"), prefix)
+    rows = spark.sql(f"DESCRIBE EXTENDED {prefix}_login_events").where("col_name = 'Num Buckets'").first()
+    assert int(rows.data_type) == 10
