@@ -188,11 +188,17 @@ def _song_parts(plays: DataFrame, challenges: DataFrame) -> list[DataFrame]:
 
 
 def user_activity(logins: DataFrame, plays: DataFrame, challenges: DataFrame,
-                  variant: str = "rewrite", tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+                  variant: str = "rewrite", tolerance_ms: int = TOLERANCE_MS,
+                  users: DataFrame | None = None) -> DataFrame:
     """The activity dimension, one of two variants (see the module docstring).
 
     Parts are left-joined onto the login spine, so users who never logged in
     are absent and missing parts are null (``challenge_times`` included).
+
+    ``users`` (distinct ``user_id``) limits the result to these users.  Each part is
+    limited, not the logs: Spark moves the filter down to the logs if the users
+    are few enough to broadcast.  Many users are looked up after the events have
+    been reduced, so that no task sorts all events of its users.
     """
     if variant == "rewrite":
         spine = signup_spine(logins)
@@ -202,8 +208,11 @@ def user_activity(logins: DataFrame, plays: DataFrame, challenges: DataFrame,
         attribution = attributed_minima(plays, challenges, tolerance_ms)
     else:
         raise ValueError("variant must be 'rewrite' or 'original'")
-    out = spine
-    for part in [*_song_parts(plays, challenges), attribution]:
+    parts = [spine, *_song_parts(plays, challenges), attribution]
+    if users is not None:
+        parts = [part.join(users, "user_id", "left_semi") for part in parts]
+    out = parts[0]
+    for part in parts[1:]:
         out = out.join(part, "user_id", "left")
     return out.select(*ACTIVITY_COLUMNS)
 

@@ -65,12 +65,6 @@ def batch_users(batch: dict[str, DataFrame]) -> DataFrame:
     return out.where(F.col("user_id").isNotNull()).distinct()
 
 
-def restrict_to_users(events: dict[str, DataFrame], users: DataFrame) -> dict[str, DataFrame]:
-    """Only the rows of the given users (a semi join each; the key set is small
-    enough to broadcast when its measured size allows)."""
-    return {name: df.join(users, "user_id", "left_semi") for name, df in events.items()}
-
-
 def rebuild_users(events: dict[str, DataFrame], users: DataFrame,
                   include_null_user: bool = False) -> DataFrame:
     """Activity rows of ``users`` recomputed from their full history.
@@ -78,9 +72,8 @@ def rebuild_users(events: dict[str, DataFrame], users: DataFrame,
     With ``include_null_user`` the row of the null ``user_id`` group (logins
     without a user) is rebuilt too; it never carries play or challenge parts.
     """
-    mine = restrict_to_users(events, users)
-    rows = activity.user_activity(mine["login_events"], mine["song_played"],
-                                  mine["challenge_opened"])
+    rows = activity.user_activity(events["login_events"], events["song_played"],
+                                  events["challenge_opened"], users=users)
     if not include_null_user:
         return rows
     none = F.lit(False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -44,6 +45,18 @@ def test_each_delivery_is_matched_on_its_own_values(spark, logs):
     assert bag(incremental.rebuild_users(logs, users)) == bag(incremental.build_activity(logs))
 
 
+def test_a_rebuild_spreads_the_events_of_a_user(spark, logs):
+    users = incremental.batch_users(logs).checkpoint()
+    was = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = incremental.rebuild_users(logs, users)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+    # Plays and challenges are matched in tasks of a user and minute, not of a user.
+    assert re.search(r"Exchange hashpartitioning\(_by_0#\d+L, _b#\d+L", plan)
+
+
 def test_streams_read_tables_of_several_files_and_no_neighbours(spark, logs, tmp_path):
     for name, df in logs.items():
         df.repartition(3).write.parquet(f"{tmp_path}/in/{name}.parquet")
