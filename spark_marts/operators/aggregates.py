@@ -17,6 +17,15 @@ def summarize(df: DataFrame, by: Sequence[str],
     return df.groupBy(*by).agg(*aggs, *extra)
 
 
+def spread(df: DataFrame, keys: Sequence[str], rows_per_task: int = 500_000) -> DataFrame:
+    """Deal rows out by ``keys`` to so many tasks that each gets about ``rows_per_task`` at most.
+
+    Meant for several groupings in a row by these keys and others: all of them
+    hold rows of the same task in memory at once.
+    """
+    return df.repartition(max(8, 1 + df.count() // rows_per_task), *keys)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a single take-ordered step."""
     return df.orderBy(*order).limit(k)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_marts.operators import compare, ranking, temporal
+from spark_marts.operators import aggregates, compare, ranking, temporal
 from spark_marts.sources import schemas
 
 TOLERANCE_MS = 2000
@@ -301,11 +301,15 @@ def song_performance(plays: DataFrame, challenges: DataFrame, tolerance_ms: int
     """
     led = (closest_challenge_per_play(plays, challenges, tolerance_ms)
            .select(F.col("song_event_id").alias("led_id")).distinct())
-    rows = plays.select(F.lower(F.trim("song_name")).alias("song"), "event_id", "user_id").distinct()
-    counts = rows.join(led, F.col("event_id") == F.col("led_id"), "left").groupBy("song").agg(
-        F.count_distinct("event_id").alias("plays"), F.count_distinct("user_id").alias("players"),
-        F.count_distinct("led_id").alias("challenge_plays"))
-    return counts.withColumn("challenge_pct", F.lit(100.0) * F.col("challenge_plays") / F.col("plays"))
+    rows = plays.select(F.lower(F.trim("song_name")).alias("song"), "event_id", "user_id")
+    # Each distinct count has its own grouping: several in one would shuffle each play once for each count.
+    played = (aggregates.spread(rows.select("song", "event_id"), ["event_id"]).join(led, F.col("event_id") == F.col("led_id"), "left")
+              .groupBy("song", "event_id").agg(F.max("led_id").alias("led_id"))
+              .groupBy("song").agg(F.count("event_id").alias("plays"), F.count("led_id").alias("challenge_plays")))
+    players = rows.select("song", "user_id").distinct().groupBy("song").agg(F.count("user_id").alias("players"))
+    return (played.alias("e").join(players.alias("p"), F.col("e.song").eqNullSafe(F.col("p.song")))
+            .select("e.song", "plays", "players", "challenge_plays",
+                    (F.lit(100.0) * F.col("challenge_plays") / F.col("plays")).alias("challenge_pct")))
 
 
 def variant_diff(rewrite: DataFrame, original: DataFrame) -> DataFrame:

@@ -101,6 +101,8 @@ def test_song_titles_that_differ_in_case_are_one(spark):
     got = activity.song_performance(plays(spark, *rows), challenges(spark, (1, 9, START, "c")))
     assert {r.song: (r.plays, r.players, r.challenge_plays) for r in got.collect()} == {
         "song": (3, 2, 1), None: (1, 1, 0), "": (1, 1, 0)}
+    # No play is repeated for each of the counts.
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_logs_in_buckets_are_not_shuffled(spark, sf001):
