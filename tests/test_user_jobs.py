@@ -54,6 +54,17 @@ def test_sessions_go_on_over_weeks(spark):
     assert [n for _, n in got] == [1512, 1, 1, 1]
 
 
+def test_repeats_in_a_session_of_two_weeks_count_once(spark):
+    sunday = at(days=6, hours=11, minutes=50)
+    # Weeks are cut on Thursdays at midnight, as the epoch began on one.
+    wednesday = at(days=2, hours=11, minutes=50)
+    rows = [(1, 1, wednesday, "a"), (1, 1, wednesday + dt.timedelta(minutes=15), "a"), (1, 2, wednesday, "b"), (2, 3, sunday, "a")]
+    found = sessions.practice_sessions(plays(spark, *rows), challenges(spark, (1, 1, wednesday + dt.timedelta(minutes=20), "c")))
+    assert sorted((r.user_id, r.plays, r.challenges, r.songs) for r in found.collect()) == [(1, 2, 1, 2), (2, 1, 0, 1)]
+    # No event is repeated for each of the counts.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_active_users_of_any_period(spark):
     rows = [(u, u, at(days=d), "s") for u, d in [(1, 0), (1, 0), (2, 0), (2, 6), (3, 7), (1, 28), (None, 1)]]
     path = f"{new_work_dir(spark, 'days')}/days"
