@@ -76,13 +76,14 @@ def deliveries(events: dict[str, DataFrame]) -> DataFrame:
 def _one_per_event(rows: DataFrame) -> DataFrame:
     """Put deliveries, and events stored with the number ``counted`` of theirs, together as one row per event.
 
-    Each column takes its latest value that isn't null.
+    Each column takes its latest value that isn't null.  Rows are dealt out by event
+    before they are grouped: the distinct count and the values then share that one shuffle.
     """
     latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("received_at", c)))[c].alias(c) for c in VALUES]
     arrivals = F.count_distinct(F.when(F.col("counted") == 0, F.col("received_at")))
-    return rows.groupBy(*KEY).agg(*latest, F.max("received_at").alias("last_received"),
-                                  (F.sum("counted") + arrivals).alias("deliveries")
-                                  ).withColumnRenamed("last_received", "received_at")
+    return rows.repartition(*KEY).groupBy(*KEY).agg(*latest, F.max("received_at").alias("last_received"),
+                                                      (F.sum("counted") + arrivals).alias("deliveries")
+                                                      ).withColumnRenamed("last_received", "received_at")
 
 
 def _write_shape(df: DataFrame) -> DataFrame:

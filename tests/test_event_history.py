@@ -109,3 +109,9 @@ def test_many_batches_equal_one(spark, sf001, refreshed, tmp_path):
         batch, start = incremental.split_by_arrival(start, dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc))
         event_history.add_batch(spark, path, batch)
     assert bag(event_history.read_history(spark, path)) == refreshed
+
+
+def test_events_are_grouped_in_one_shuffle(spark, sf001):
+    rows = event_history._with_key(event_history.deliveries(feeds.load_events(spark, sf001))).selectExpr("*", "0 AS counted")
+    plan = event_history._one_per_event(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
